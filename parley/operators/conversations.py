@@ -329,7 +329,7 @@ metrics AS (
 
 _WITH = "WITH " + TIMED_MESSAGES_SQL + "," + _CONVERSATIONS_SQL
 
-CONVERSATION_SUMMARY_SQL = _WITH + """
+_SUMMARY_SELECT = """
 SELECT m.orderId AS order_id, o.cityCode AS city_code, m.first_courier_message,
        m.first_customer_message, m.num_messages_courier, m.num_messages_customer,
        CASE WHEN s.senderAppType = 'Courier App' THEN 'courier' ELSE 'customer' END AS first_message_by,
@@ -340,6 +340,11 @@ JOIN delivery_orders o ON o.orderId = m.orderId
 JOIN chat_messages s ON s.orderId = m.orderId AND s.chatStartedByMessage
 """
 
+CONVERSATION_SUMMARY_SQL = _WITH + _SUMMARY_SELECT
+
+# Prefix for reference queries that read the summary as ``summary``.
+SUMMARY_WITH_SQL = _WITH + ", summary AS (" + _SUMMARY_SELECT + ")"
+
 FIRST_MESSAGE_SENDERS_SQL = """
 SELECT orderId,
        CASE WHEN senderAppType = 'Courier App' THEN 'courier' ELSE 'customer' END AS first_message_by
