@@ -94,17 +94,21 @@ def first_message_senders(messages: DataFrame, sides: Sides = DEFAULT_SIDES) ->
     )
 
 
-def sender_rollup(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:
+def sender_rollup(
+    messages: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Partial statistics per (conversation, sender), merged later per conversation.
 
     ``first_key`` is the sort key of that sender's earliest message and ``last_key``
-    the key of its latest one, carrying that message's stage.
+    the key of its latest one, carrying that message's stage.  ``by`` adds key
+    columns in front of the order id (a drop month, say), so that several
+    independent summaries are computed in one pass.
     """
     t = F.col(SENT_SECONDS)
     courier, customer = is_courier(sides), is_customer(sides)
     return (
         keyed_messages(messages)
-        .groupBy(ORDER_ID, FROM_ID)
+        .groupBy(*by, ORDER_ID, FROM_ID)
         .agg(
             F.min(_order_key(t)).alias("first_key"),
             F.min(_latest_key(t)).alias("last_key"),
@@ -121,7 +125,9 @@ def sender_rollup(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFram
     )
 
 
-def conversation_metrics(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:
+def conversation_metrics(
+    messages: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()
+) -> DataFrame:
     """All per-conversation metrics, one row per non-null ``orderId``.
 
     Columns: ``order_id``, ``first_courier_message``, ``first_customer_message``,
@@ -132,12 +138,12 @@ def conversation_metrics(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> D
     ``opener_from_id`` and ``opener_at`` (sender and time of the first message).
 
     Unused columns cost nothing: Catalyst prunes their aggregates and, when no delay
-    is needed, the window as well.
+    is needed, the window as well.  ``by`` adds leading key columns.
     """
-    per_sender = sender_rollup(messages, sides)
+    per_sender = sender_rollup(messages, sides, by)
     opener = F.first(
         F.struct(F.col(FROM_ID).alias("from_id"), F.col("first_key.t").alias("t"))
-    ).over(Window.partitionBy(ORDER_ID).orderBy(F.col("first_key"), F.col(FROM_ID)))
+    ).over(Window.partitionBy(*by, ORDER_ID).orderBy(F.col("first_key"), F.col(FROM_ID)))
     ranked = per_sender.withColumn("opener", opener)
     # The earliest message of a sender other than the opener, both ids known.
     reply_at = F.when(
@@ -147,7 +153,7 @@ def conversation_metrics(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> D
         F.col("first_key.t"),
     )
     return (
-        ranked.groupBy(ORDER_ID)
+        ranked.groupBy(*by, ORDER_ID)
         .agg(
             F.min("first_courier").alias("first_courier_message"),
             F.min("first_customer").alias("first_customer_message"),
@@ -226,7 +232,7 @@ def conversation_aggregations(messages: DataFrame, sides: Sides = DEFAULT_SIDES)
 
 
 def conversation_summary(
-    messages: DataFrame, orders: DataFrame, sides: Sides = DEFAULT_SIDES
+    messages: DataFrame, orders: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()
 ) -> DataFrame:
     """The eleven-column conversation summary, with the order's city.
 
@@ -238,15 +244,18 @@ def conversation_summary(
     The per-conversation metrics come from one aggregation pass; the opener labels
     and the cities are attached by two equi-joins on the order id.  Neither side is
     forced to broadcast, since both grow with the data; adaptive execution picks the
-    strategy from runtime sizes and splits a skewed key.
+    strategy from runtime sizes and splits a skewed key.  ``by`` adds leading key
+    columns (kept in the output) that split conversations, such as a drop month.
     """
-    metrics = conversation_metrics(messages, sides)
-    openers = first_message_senders(messages, sides).withColumnRenamed(ORDER_ID, "order_id")
+    metrics = conversation_metrics(messages, sides, by)
+    openers = messages.where(F.col(OPENER_FLAG) & F.col(ORDER_ID).isNotNull()).select(
+        *by, F.col(ORDER_ID).alias("order_id"), opener_label(sides).alias("first_message_by")
+    )
     cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
     return (
         metrics.join(cities, "order_id")
-        .join(openers, "order_id")
-        .select(*SUMMARY_COLUMNS)
+        .join(openers, [*by, "order_id"])
+        .select(*by, *SUMMARY_COLUMNS)
     )
 
 
@@ -329,6 +338,9 @@ metrics AS (
 
 _WITH = "WITH " + TIMED_MESSAGES_SQL + "," + _CONVERSATIONS_SQL
 
+# Prefix for reference queries that read the per-conversation metrics as ``metrics``.
+METRICS_WITH_SQL = _WITH
+
 _SUMMARY_SELECT = """
 SELECT m.orderId AS order_id, o.cityCode AS city_code, m.first_courier_message,
        m.first_customer_message, m.num_messages_courier, m.num_messages_customer,

@@ -376,3 +376,52 @@ SELECT candidate, count(*) AS groups, min(n) AS min_rows, max(n) AS max_rows,
        max(n) / (sum(n) / count(*)) AS skew
 FROM g GROUP BY candidate
 """
+
+
+def stage_regressions(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Messages whose order stage moved backwards from the previous message of the chat.
+
+    Only rows with an order id, a readable time and one of the three exact stage
+    names take part (one row per message id, its first arrival); other stage texts,
+    such as a lower-case 'delivered', are neither flagged nor compared against.
+    """
+    from parley.config import ORDER_STAGE, STAGE_ORDER
+    from parley.operators.sequence import with_previous
+
+    t = F.col(SENT_SECONDS)
+    eligible = keyed_messages(messages).where(t.isNotNull() & F.col(ORDER_STAGE).isin(*STAGE_ORDER))
+    first_arrival = eligible.groupBy(MESSAGE_ID).agg(
+        F.min(F.struct(F.col(INGESTED_AT), F.col(ORDER_ID), t.alias("t"), F.col(ORDER_STAGE))).alias("r")
+    )
+    rows = first_arrival.select(
+        MESSAGE_ID,
+        F.col("r.orderId").alias(ORDER_ID),
+        F.col("r.t").alias("t"),
+        F.col(f"r.{ORDER_STAGE}").alias("stage"),
+    )
+    rank = F.lit(None).cast("int")
+    for i, stage in reversed(list(enumerate(STAGE_ORDER, start=1))):
+        rank = F.when(F.col("stage") == F.lit(stage), F.lit(i)).otherwise(rank)
+    ranked = rows.withColumn("rank", rank)
+    prev = with_previous(ranked, ORDER_ID, ["t", MESSAGE_ID], ["stage", "rank"], partitions)
+    return prev.where(F.col("rank") < F.col("_prev.rank")).select(
+        MESSAGE_ID, ORDER_ID, F.col("_prev.stage").alias("previous_stage"), "stage"
+    )
+
+
+STAGE_REGRESSIONS_SQL = "WITH " + TIMED_MESSAGES_SQL + """,
+eligible AS (
+  SELECT * FROM timed WHERE orderId IS NOT NULL AND t IS NOT NULL
+    AND orderStage IN ('PICKING_UP', 'DELIVERING', 'DELIVERED')),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY messageId ORDER BY ingestedAt, orderId, t, orderStage) AS rn
+                 FROM eligible) WHERE rn = 1),
+ranked AS (
+  SELECT messageId, orderId, orderStage AS stage,
+         CASE orderStage WHEN 'PICKING_UP' THEN 1 WHEN 'DELIVERING' THEN 2 ELSE 3 END AS r,
+         lag(orderStage) OVER (PARTITION BY orderId ORDER BY t, messageId) AS previous_stage,
+         lag(CASE orderStage WHEN 'PICKING_UP' THEN 1 WHEN 'DELIVERING' THEN 2 ELSE 3 END)
+           OVER (PARTITION BY orderId ORDER BY t, messageId) AS pr
+  FROM firsts)
+SELECT messageId, orderId, previous_stage, stage FROM ranked WHERE r < pr
+"""

@@ -150,3 +150,31 @@ def dedup_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parley.operators.enrich import dedup_messages
 
     return dedup_messages(read_messages(spark, tables_dir))
+
+
+def stage_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diag.stage_regressions(read_messages(spark, tables_dir))
+
+
+def approx_distinct_conversations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parley.operators import approx
+
+    return approx.approx_distinct_conversations_by_month(read_messages(spark, tables_dir))
+
+
+def approx_response_delay_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parley.operators import approx
+
+    return approx.approx_response_delay_quantiles_by_city(_summary(spark, tables_dir))
+
+
+def approx_heavy_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parley.operators import approx
+
+    return approx.heavy_senders(read_messages(spark, tables_dir))
+
+
+def approx_participants_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from parley.operators import approx
+
+    return approx.approx_participants_per_city(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
