@@ -140,7 +140,28 @@ def conversation_metrics(
     Unused columns cost nothing: Catalyst prunes their aggregates and, when no delay
     is needed, the window as well.  ``by`` adds leading key columns.
     """
-    per_sender = sender_rollup(messages, sides, by)
+    return metrics_from_rollup(sender_rollup(messages, sides, by), by)
+
+
+def merge_rollups(a: DataFrame, b: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Merge two sender rollups (say, the stored one and a new batch's) into one.
+
+    Every partial is a minimum, maximum or sum, so merging is associative and a
+    rollup built batch by batch equals one built over all messages.
+    """
+    both = a.unionByName(b)
+    return both.groupBy(*by, ORDER_ID, FROM_ID).agg(
+        F.min("first_key").alias("first_key"),
+        F.min("last_key").alias("last_key"),
+        *[F.sum(c).alias(c) for c in ("rows", "courier_rows", "customer_rows", "flags")],
+        *[F.min(c).alias(c) for c in ("first_courier", "first_customer", "t_min")],
+        F.max("t_max").alias("t_max"),
+        F.max("max_stage").alias("max_stage"),
+    )
+
+
+def metrics_from_rollup(per_sender: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per-conversation metrics from a sender rollup (see ``conversation_metrics``)."""
     opener = F.first(
         F.struct(F.col(FROM_ID).alias("from_id"), F.col("first_key.t").alias("t"))
     ).over(Window.partitionBy(*by, ORDER_ID).orderBy(F.col("first_key"), F.col(FROM_ID)))
@@ -175,6 +196,26 @@ def conversation_metrics(
     )
 
 
+def summary_from_parts(
+    metrics: DataFrame, openers: DataFrame, orders: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Join per-conversation metrics to the opener rows and the orders feed (see
+    ``conversation_summary``).  ``openers`` holds ``order_id`` and ``first_message_by``."""
+    cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
+    return (
+        metrics.join(cities, "order_id")
+        .join(openers, [*by, "order_id"])
+        .select(*by, *SUMMARY_COLUMNS)
+    )
+
+
+def opener_rows(messages: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()) -> DataFrame:
+    """Flagged messages of conversations, as (``by``..., ``order_id``, ``first_message_by``)."""
+    return messages.where(F.col(OPENER_FLAG) & F.col(ORDER_ID).isNotNull()).select(
+        *by, F.col(ORDER_ID).alias("order_id"), opener_label(sides).alias("first_message_by")
+    )
+
+
 def message_reply_delays(messages: DataFrame) -> DataFrame:
     """Per message: seconds since its conversation's first message, when another sender wrote it.
 
@@ -248,15 +289,7 @@ def conversation_summary(
     columns (kept in the output) that split conversations, such as a drop month.
     """
     metrics = conversation_metrics(messages, sides, by)
-    openers = messages.where(F.col(OPENER_FLAG) & F.col(ORDER_ID).isNotNull()).select(
-        *by, F.col(ORDER_ID).alias("order_id"), opener_label(sides).alias("first_message_by")
-    )
-    cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
-    return (
-        metrics.join(cities, "order_id")
-        .join(openers, [*by, "order_id"])
-        .select(*by, *SUMMARY_COLUMNS)
-    )
+    return summary_from_parts(metrics, opener_rows(messages, sides, by), orders, by)
 
 
 def first_message_gap(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parley import schemas
 from parley.config import INGESTED_AT, MONTH, SENT_SECONDS, YEAR
 from parley.operators import conversations as conv
+from parley.operators.enrich import ENRICH_MESSAGES_SQL
 from parley.operators.enrich import dedup_messages as _dedup
 from parley.operators.enrich import enrich_messages as _enrich
 from parley.plans import batch
@@ -169,3 +170,30 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, chosen = _batch_lake(spark, tables_dir, drops=2)
     return lake.update_inventory(spark, root, run_date_of(chosen[0]))
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+_BUSIEST_FEED_DROP_SQL = """
+SELECT regexp_extract(fileName, '^drop=([0-9]{4}-[0-9]{2})/', 1) AS m FROM feed_lines
+WHERE regexp_extract(fileName, '^drop=([0-9]{4}-[0-9]{2})/', 1) <> ''
+GROUP BY m ORDER BY count(*) DESC, m LIMIT 1
+"""
+
+LAND_RAW_FEEDS_SQL = f"""
+SELECT feed, count(DISTINCT fileName) AS files, count(*) AS lines FROM feed_lines
+WHERE starts_with(fileName, 'drop=' || ({_BUSIEST_FEED_DROP_SQL}) || '/')
+GROUP BY feed
+"""
+
+PUBLISHED_SUMMARY_SQL = conv.SUMMARY_WITH_SQL + """
+SELECT order_id, nullif(city_code, '') AS city_code, first_courier_message, first_customer_message,
+       num_messages_courier, num_messages_customer, first_message_by, conversation_started_at,
+       first_responsetime_delay_seconds, last_message_time, last_message_order_stage
+FROM summary
+"""
+
+READ_MESSAGES_FOR_MONTH_SQL = """
+WITH e AS (""" + ENRICH_MESSAGES_SQL + """),
+busiest AS (SELECT year, month FROM e WHERE year IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC, year, month LIMIT 1)
+SELECT e.* FROM e JOIN busiest USING (year, month)
+"""
