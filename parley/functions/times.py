@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a readable send time; the parser below then rejects impossible values.
+# Shape of a readable send time; the cast below then rejects impossible values
+# (February 30th, hour 24, second 60, an offset beyond 18 hours).
 SENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
-SENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 SECONDS_PER_DAY = 86400
 
@@ -27,10 +27,14 @@ def _col(c: str | Column) -> Column:
 
 
 def sent_seconds(text: str | Column) -> Column:
-    """Epoch seconds of an ISO send time, or NULL when it is missing or unreadable."""
+    """Epoch seconds of an ISO send time, or NULL when it is missing or unreadable.
+
+    Once the shape is checked, a cast to TIMESTAMP reads the text with Spark's
+    built-in ISO-8601 parser, which honours the zone written in the text and is
+    several times cheaper than a pattern-based parse.
+    """
     text = _col(text)
-    parsed = F.try_to_timestamp(text, F.lit(SENT_TIME_PATTERN))
-    return F.when(text.rlike(SENT_TIME_SHAPE), F.unix_seconds(parsed))
+    return F.when(text.rlike(SENT_TIME_SHAPE), F.unix_seconds(text.try_cast("timestamp")))
 
 
 def utc_date(seconds: str | Column) -> Column:
