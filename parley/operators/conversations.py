@@ -44,6 +44,7 @@ from parley.config import (
 )
 from parley.functions.sides import is_courier, is_customer, opener_label
 from parley.functions.times import TIMED_MESSAGES_SQL, sent_seconds
+from parley.operators.skew import join_per_key
 from parley.schemas import SUMMARY_COLUMNS
 
 
@@ -202,10 +203,10 @@ def summary_from_parts(
     """Join per-conversation metrics to the opener rows and the orders feed (see
     ``conversation_summary``).  ``openers`` holds ``order_id`` and ``first_message_by``."""
     cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
-    return (
-        metrics.join(cities, "order_id")
-        .join(openers, [*by, "order_id"])
-        .select(*by, *SUMMARY_COLUMNS)
+    # Opener rows are many for a chat flagged over and over (a monitoring probe, say);
+    # they join the per-conversation facts without being shuffled to one task.
+    return join_per_key(openers, metrics.join(cities, "order_id"), [*by, "order_id"]).select(
+        *by, *SUMMARY_COLUMNS
     )
 
 
@@ -235,7 +236,7 @@ def message_reply_delays(messages: DataFrame) -> DataFrame:
         & (F.col(FROM_ID) != F.col("first.from_id")),
         t - F.col("first.key.t"),
     )
-    return keyed.join(firsts, ORDER_ID).select(
+    return join_per_key(keyed, firsts, [ORDER_ID]).select(
         MESSAGE_ID, ORDER_ID, delay.alias("reply_delay_seconds")
     )
 
@@ -282,10 +283,10 @@ def conversation_summary(
     without an order row disappears, and k flags with m order rows give k*m rows.
     Use ``conversation_reconciliation`` to see which conversations that affects.
 
-    The per-conversation metrics come from one aggregation pass; the opener labels
-    and the cities are attached by two equi-joins on the order id.  Neither side is
-    forced to broadcast, since both grow with the data; adaptive execution picks the
-    strategy from runtime sizes and splits a skewed key.  ``by`` adds leading key
+    The per-conversation metrics come from one aggregation pass; the cities and the
+    opener labels are attached by equi-joins on the order id.  Neither side is forced
+    to broadcast, since both grow with the data; opener rows of a hot conversation
+    join through ``join_per_key``, everything else through a shuffle join.  ``by`` adds leading key
     columns (kept in the output) that split conversations, such as a drop month.
     """
     metrics = conversation_metrics(messages, sides, by)

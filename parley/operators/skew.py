@@ -1,0 +1,40 @@
+"""Joining rows to per-key facts when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a key holding a third
+of the rows makes one task do a third of the work.  ``join_per_key`` splits the
+keys first: keys holding at least ``hot_share`` of the rows are found with a
+map-side-combined count, and there can be at most ``1 / hot_share`` of them, so
+their per-key facts form a table of proven small size that is broadcast.  Rows of
+hot keys join that broadcast where they already are, with no shuffle; all other
+rows take the ordinary shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds at least this share of the rows (so at most 1000 keys are).
+DEFAULT_HOT_SHARE = 0.001
+
+
+def hot_keys(rows: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``hot_share`` of ``rows``: at most ``1 / hot_share`` of them."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_n") >= F.lit(hot_share) * F.col("_total"))
+        .select(*keys)
+    )
+
+
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE
+) -> DataFrame:
+    """Inner join of ``rows`` (possibly skewed) to ``per_key`` (a few rows per key) on ``keys``."""
+    hot = hot_keys(rows, keys, hot_share)
+    hot_facts = per_key.join(F.broadcast(hot), keys)
+    hot_part = rows.join(F.broadcast(hot_facts), keys)
+    cold_part = rows.join(F.broadcast(hot), keys, "left_anti").join(per_key, keys)
+    return hot_part.unionByName(cold_part)

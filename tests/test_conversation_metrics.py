@@ -64,3 +64,16 @@ def test_first_message_gap_and_unanswered(spark):
     assert set(una) == {2, 6, 8, 11}
     assert una[2].sender_id == 22 and una[2].messages == 1
     assert una[2].first_message_at == T0
+
+
+def test_hot_keys_join_in_place(spark):
+    from parley.operators.skew import hot_keys, join_per_key
+
+    # Made-up rows: key 1 holds 90 of 100 rows, keys 2..11 one each.
+    rows = spark.createDataFrame([(1, i) for i in range(90)] + [(k, 0) for k in range(2, 12)], "k long, v long")
+    facts = spark.createDataFrame([(k, f"f{k}") for k in range(1, 12)] + [(1, "g1")], "k long, f string")
+    assert [r.k for r in hot_keys(rows, ["k"], 0.5).collect()] == [1]
+    for share in (0.5, 0.05, 1.0):
+        joined = join_per_key(rows, facts, ["k"], share)
+        assert joined.count() == 90 * 2 + 10
+        assert rows.join(facts, "k").exceptAll(joined.select("k", "v", "f")).count() == 0
