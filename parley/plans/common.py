@@ -16,9 +16,10 @@ from parley.functions.times import month_label
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop, a test), a fresh local folder is created
-    and registered as the checkpoint directory, so later ``checkpoint()`` calls and
-    streaming checkpoints have a home.  On a cluster the setting is always used.
+    When a local-mode session names none (a laptop, a test), a fresh local folder is
+    created and registered as the checkpoint directory, so later ``checkpoint()``
+    calls and streaming checkpoints have a home.  A cluster session without the
+    setting is refused: a machine-local folder would not survive a lost executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -26,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/")) if "/" in current else current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     folder = tempfile.mkdtemp(prefix="parley-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
