@@ -16,12 +16,8 @@ from parley.sources import lake
 
 
 def _complete_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    if not lake.exists(spark, root):
-        return []
-    fs, path = lake._fs(spark, root)
     ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
+    for name in lake.list_children(spark, root):
         if name.startswith(prefix) and lake.is_complete(spark, f"{root.rstrip('/')}/{name}"):
             ids.append(int(name[len(prefix):]))
     return sorted(ids)
