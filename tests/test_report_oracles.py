@@ -59,3 +59,26 @@ def test_summary_sql_is_consistent_with_reconciliation(spark, data_root):
     recon = plans.conversation_reconciliation(spark, path)
     total = recon.agg({"summary_rows": "sum"}).first()[0]
     assert plans.conversation_summary(spark, path).count() == total
+
+
+TIME_SENSITIVE = [
+    (plans.city_month_chat_report, rep.CITY_MONTH_CHAT_REPORT_SQL),
+    (plans.monthly_message_volume, rep.MONTHLY_MESSAGE_VOLUME_SQL),
+    (plans.hourly_chat_load, rep.HOURLY_CHAT_LOAD_SQL),
+    (plans.late_arrivals_report, diag.LATE_ARRIVALS_REPORT_SQL),
+    (plans.split_conversations_across_drops, diag.SPLIT_CONVERSATIONS_ACROSS_DROPS_SQL),
+    (qplans.check_messages_in_month, qual.CHECK_MESSAGES_IN_MONTH_SQL),
+    (plans.enrich_view, enr.ENRICH_MESSAGES_SQL),
+    (plans.conversation_summary, conv.CONVERSATION_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_SENSITIVE, ids=[c[0].__name__ for c in TIME_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql):
+    path = os.path.join(data_root, "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(job(spark, path), sql, path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
