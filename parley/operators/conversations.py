@@ -136,7 +136,8 @@ def conversation_metrics(
     ``last_message_time``, ``first_responsetime_delay_seconds``,
     ``last_message_order_stage``, ``max_order_stage``, ``messages``, ``flags``,
     ``senders`` (distinct non-null senders), ``sender_id`` (the greatest of them),
-    ``opener_from_id`` and ``opener_at`` (sender and time of the first message).
+    ``opener_from_id`` and ``opener_at`` (sender and time of the first message) and
+    ``responder_id`` (sender of the first response, when the delay is known).
 
     Unused columns cost nothing: Catalyst prunes their aggregates and, when no delay
     is needed, the window as well.  ``by`` adds leading key columns.
@@ -184,6 +185,9 @@ def metrics_from_rollup(per_sender: DataFrame, by: tuple[str, ...] = ()) -> Data
             F.min("t_min").alias("conversation_started_at"),
             F.max("t_max").alias("last_message_time"),
             (F.min(reply_at) - F.min("opener.t")).alias("first_responsetime_delay_seconds"),
+            F.min(
+                F.when(reply_at.isNotNull(), F.struct(F.col("first_key"), F.col(FROM_ID).alias("from_id")))
+            ).getField("from_id").alias("responder_id"),
             F.min("last_key").getField("stage").alias("last_message_order_stage"),
             F.max("max_stage").alias("max_order_stage"),
             F.sum("rows").alias("messages"),
@@ -433,3 +437,44 @@ MAX_STAGE_VS_LAST_STAGE_SQL = _WITH + """
 SELECT orderId AS order_id, max_order_stage, last_message_order_stage
 FROM metrics WHERE max_order_stage IS DISTINCT FROM last_message_order_stage
 """
+
+
+def first_responder_times(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:
+    """Per sender who gave a chat's first response: chats answered first, and the exact
+    median and 90th-percentile time it took (nearest rank).
+
+    Couriers' ids show how quickly each courier picks up a customer's chat, and
+    customers' ids how quickly customers answer a courier.  Chats whose delay is
+    unknown (an unreadable time) are left out.
+    """
+    from parley.operators.reports import nearest_rank_percentiles
+
+    answered = conversation_metrics(messages, sides).where(
+        F.col("first_responsetime_delay_seconds").isNotNull()
+    )
+    return nearest_rank_percentiles(
+        answered, "responder_id", "first_responsetime_delay_seconds", (50, 90), "answered"
+    )
+
+
+FIRST_RESPONDER_TIMES_SQL = _WITH + """,
+responders AS (
+  SELECT orderId, responder_id FROM (
+    SELECT f.orderId, k.fromId AS responder_id,
+           row_number() OVER (PARTITION BY f.orderId
+                              ORDER BY k.t, k.messageId, k.ingestedAt, k.fromId) AS rn
+    FROM firsts f JOIN keyed k ON k.orderId = f.orderId AND k.fromId <> f.f_from)
+  WHERE rn = 1),
+answered AS (
+  SELECT r.responder_id, m.first_responsetime_delay_seconds AS d
+  FROM metrics m JOIN responders r USING (orderId)
+  WHERE m.first_responsetime_delay_seconds IS NOT NULL),
+ranked AS (
+  SELECT responder_id, d, row_number() OVER (PARTITION BY responder_id ORDER BY d) AS rn,
+         count(*) OVER (PARTITION BY responder_id) AS n
+  FROM answered)
+SELECT responder_id, max(n) AS answered,
+       min(d) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50_seconds,
+       min(d) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90_seconds
+FROM ranked GROUP BY responder_id
+"""

@@ -178,3 +178,7 @@ def approx_participants_per_city(spark: SparkSession, tables_dir: str) -> DataFr
     from parley.operators import approx
 
     return approx.approx_participants_per_city(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
+
+
+def first_responder_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conv.first_responder_times(read_messages(spark, tables_dir))

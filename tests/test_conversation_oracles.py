@@ -16,6 +16,7 @@ CASES = [
     ("gap", lambda m, o: conv.first_message_gap(m), conv.FIRST_MESSAGE_GAP_SQL),
     ("unanswered", lambda m, o: conv.unanswered_conversations(m), conv.UNANSWERED_CONVERSATIONS_SQL),
     ("max_vs_last", lambda m, o: conv.max_stage_vs_last_stage(m), conv.MAX_STAGE_VS_LAST_STAGE_SQL),
+    ("responders", lambda m, o: conv.first_responder_times(m), conv.FIRST_RESPONDER_TIMES_SQL),
 ]
 
 
