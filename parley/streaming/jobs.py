@@ -134,8 +134,10 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, trigger=None) ->
 
     Per micro-batch: the batch's earliest copy per id (a grouped minimum, so copies
     inside one batch resolve by ``ingestedAt``, not by chance), minus ids already
-    in the sink from earlier batches (an anti-join on the id column alone), written
-    as the batch's own folder.
+    in the sink from earlier batches, written as the batch's own folder.  Each
+    batch's rows are stored sorted by id, and the lookup of earlier ids is limited to
+    the batch's id range: ids grow with send time, so Parquet row-group statistics
+    let the scan skip the files of unrelated periods instead of reading every id.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -143,8 +145,11 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, trigger=None) ->
         firsts = dedup_messages(batch)
         seen = state.read_batches(spark, sink, schemas.MESSAGES, before=batch_id)
         if seen is not None:
-            firsts = firsts.join(seen.select(MESSAGE_ID).distinct(), MESSAGE_ID, "left_anti")
-        state.write_batch(firsts, sink, batch_id)
+            bounds = batch.agg(F.min(MESSAGE_ID).alias("lo"), F.max(MESSAGE_ID).alias("hi")).first()
+            if bounds["lo"] is not None:
+                in_range = seen.where(F.col(MESSAGE_ID).between(bounds["lo"], bounds["hi"]))
+                firsts = firsts.join(in_range.select(MESSAGE_ID), MESSAGE_ID, "left_anti")
+        state.write_batch(firsts.sortWithinPartitions(MESSAGE_ID), sink, batch_id)
 
     return (
         stream.writeStream.foreachBatch(per_batch)
