@@ -21,8 +21,10 @@ aggregates that Spark combines on the map side:
    partials.  The response delay is the earliest first-message time of any other
    sender minus the opener's first time, which needs only per-sender minima.
 
-The only operators that touch raw rows per conversation are joins, which Spark's
-adaptive execution splits when one key is skewed.
+The only operators that touch raw rows per conversation are the joins of a row to
+its conversation's facts (opener rows, per-message reply delays).  They go through
+``join_per_key``, which joins the rows of hot conversations to a bounded broadcast
+where they are, and sends only the other rows through a shuffle.
 """
 
 from __future__ import annotations
@@ -137,7 +139,7 @@ def conversation_metrics(
     ``last_message_order_stage``, ``max_order_stage``, ``messages``, ``flags``,
     ``senders`` (distinct non-null senders), ``sender_id`` (the greatest of them),
     ``opener_from_id`` and ``opener_at`` (sender and time of the first message) and
-    ``responder_id`` (sender of the first response, when the delay is known).
+    ``responder_id`` (sender of the earliest message by anyone but the opener).
 
     Unused columns cost nothing: Catalyst prunes their aggregates and, when no delay
     is needed, the window as well.  ``by`` adds leading key columns.
