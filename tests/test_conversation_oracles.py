@@ -26,3 +26,36 @@ def test_matches_reference_sql(spark, data_root, folder, name, build, sql):
     path = os.path.join(data_root, folder)
     out = build(read_messages(spark, path), read_orders(spark, path))
     assert_same_rows(out, sql, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fused_summary_equals_join_of_the_step_tables(spark, data_root, folder):
+    """The one-pass summary equals the original five-way join of its intermediate tables."""
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    path = os.path.join(data_root, folder)
+    m, o = read_messages(spark, path), read_orders(spark, path)
+    aggs = conv.conversation_aggregations(m).withColumnRenamed("order_id", "orderId")
+    joined = (
+        aggs.join(o, "orderId")
+        .join(conv.first_message_senders(m), "orderId")
+        .join(conv.first_response_delays(m), "orderId")
+        .join(conv.last_message_order_stage(m), "orderId")
+        .select(
+            F.col("orderId").alias("order_id"),
+            F.col("cityCode").alias("city_code"),
+            "first_courier_message",
+            "first_customer_message",
+            "num_messages_courier",
+            "num_messages_customer",
+            "first_message_by",
+            "conversation_started_at",
+            "first_responsetime_delay_seconds",
+            "last_message_time",
+            "last_message_order_stage",
+        )
+    )
+    fused = conv.conversation_summary(m, o)
+    assert Counter(tuple(r) for r in fused.collect()) == Counter(tuple(r) for r in joined.collect())

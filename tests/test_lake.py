@@ -158,3 +158,12 @@ def test_batch_summary_matches_direct_computation(spark, data_root, scratch):
         *[c if c != "city_code" else "nullif(city_code, '') AS city_code" for c in schemas.SUMMARY_COLUMNS]
     )
     assert rows(published) == rows(direct)
+
+
+def test_empty_drop_runs_end_to_end(spark, data_root, scratch):
+    lines, _ = _feed_drop(spark, data_root)
+    published = batch.run_batch(spark, lines, scratch, "2030-01-01", "2030-01")
+    assert published.count() == 0 and published.schema == schemas.SUMMARY
+    gate = spark.read.parquet(lake.run_path(scratch, "2030-01-01", lake.GATE)).first()
+    assert gate.passed and gate.expected == 0
+    assert lake.read_enriched(spark, lake.run_path(scratch, "2030-01-01", lake.ENRICHED)).count() == 0
