@@ -285,7 +285,7 @@ def conversation_summary(
     """The eleven-column conversation summary, with the order's city.
 
     One row per conversation x flagged message x orders row of that order, as the
-    inner joins of the original pipeline give: a chat without an opener flag or
+    inner joins of per-conversation facts, openers and orders give: a chat without an opener flag or
     without an order row disappears, and k flags with m order rows give k*m rows.
     Use ``conversation_reconciliation`` to see which conversations that affects.
 

@@ -166,7 +166,8 @@ def _maybe_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_intermediates(enriched: DataFrame, lake_root: str, run_date: str) -> None:
-    """The four per-step tables of the original pipeline, for lineage and debugging."""
+    """The four per-step tables (openers, delays, last stages, aggregations), for lineage
+    and debugging."""
     lake.write_parquet(conv.first_message_senders(enriched), lake.run_path(lake_root, run_date, lake.OPENERS))
     lake.write_parquet(conv.first_response_delays(enriched), lake.run_path(lake_root, run_date, lake.DELAYS))
     lake.write_parquet(conv.last_message_order_stage(enriched), lake.run_path(lake_root, run_date, lake.LAST_STAGES))

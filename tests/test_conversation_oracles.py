@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, data_root, folder, name, build, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fused_summary_equals_join_of_the_step_tables(spark, data_root, folder):
-    """The one-pass summary equals the original five-way join of its intermediate tables."""
+    """The one-pass summary equals the five-way join of its intermediate tables."""
     from collections import Counter
 
     from pyspark.sql import functions as F
