@@ -284,16 +284,18 @@ def conversation_summary(
 ) -> DataFrame:
     """The eleven-column conversation summary, with the order's city.
 
-    One row per conversation x flagged message x orders row of that order, as the
-    inner joins of per-conversation facts, openers and orders give: a chat without an opener flag or
-    without an order row disappears, and k flags with m order rows give k*m rows.
-    Use ``conversation_reconciliation`` to see which conversations that affects.
+    One row per conversation x flagged message x orders row of that order, as inner
+    joins of the per-conversation facts, the opener rows and the orders feed give: a
+    chat without an opener flag or without an order row disappears, and k flags with
+    m order rows give k*m rows.  Use ``conversation_reconciliation`` to see which
+    conversations that affects.
 
     The per-conversation metrics come from one aggregation pass; the cities and the
     opener labels are attached by equi-joins on the order id.  Neither side is forced
     to broadcast, since both grow with the data; opener rows of a hot conversation
-    join through ``join_per_key``, everything else through a shuffle join.  ``by`` adds leading key
-    columns (kept in the output) that split conversations, such as a drop month.
+    join through ``join_per_key``, everything else through a shuffle join.  ``by``
+    adds leading key columns (kept in the output) that split conversations, such as
+    a drop month.
     """
     metrics = conversation_metrics(messages, sides, by)
     return summary_from_parts(metrics, opener_rows(messages, sides, by), orders, by)
