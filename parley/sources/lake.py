@@ -74,8 +74,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+def write_parquet(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), balance: bool = True
+) -> None:
+    """Overwrite a Parquet dataset, optionally partitioned.
+
+    ``balance`` puts a ``rebalance`` hint on the partition columns, so adaptive
+    execution sizes the files instead of each task writing one file per partition
+    value it holds; turn it off where the rows already sit in few partitions.
+    """
+    writer_df = df.hint("rebalance", *partition_by) if partition_by and balance else df
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
