@@ -3,11 +3,13 @@
 Layout, one folder per run date (the date a run is for, passed in, never "today")::
 
     <lake>/<run_date>/initial_datasets/feed=<feed>/            raw feed lines, JSON Lines
-    <lake>/<run_date>/quarantine/<feed>/                       invalid lines with a reason
+    <lake>/<run_date>/parsed_messages/  parsed_orders/         typed valid lines
+    <lake>/<run_date>/quarantine/                              invalid lines with a reason
     <lake>/<run_date>/customer_courier_chat_messages_enhanced/year=Y/month=M/
     <lake>/<run_date>/first_message_senders/ ... aggregations/ (optional intermediates)
     <lake>/<run_date>/customer_courier_conversations/city_code=C/
     <lake>/<run_date>/customer_courier_conversations.csv/
+    <lake>/<run_date>/conversation_count_gate/                 the gate's report
     <lake>/_inventory/run_date=D/                               the lake inventory table
 
 Every write replaces its dataset (``mode('overwrite')``), so a rerun for the same
