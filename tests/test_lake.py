@@ -167,3 +167,17 @@ def test_empty_drop_runs_end_to_end(spark, data_root, scratch):
     gate = spark.read.parquet(lake.run_path(scratch, "2030-01-01", lake.GATE)).first()
     assert gate.passed and gate.expected == 0
     assert lake.read_enriched(spark, lake.run_path(scratch, "2030-01-01", lake.ENRICHED)).count() == 0
+
+
+def test_intermediate_tables_are_kept_on_request(spark, data_root, scratch):
+    lines, drop = _feed_drop(spark, data_root)
+    batch.run_batch(spark, lines, scratch, "2024-06-01", drop, keep_intermediates=True, enforce_gate=False)
+    enriched = lake.read_enriched(spark, lake.run_path(scratch, "2024-06-01", lake.ENRICHED))
+    for dataset, build in (
+        (lake.OPENERS, conv.first_message_senders),
+        (lake.DELAYS, conv.first_response_delays),
+        (lake.LAST_STAGES, conv.last_message_order_stage),
+        (lake.AGGREGATIONS, conv.conversation_aggregations),
+    ):
+        stored = spark.read.parquet(lake.run_path(scratch, "2024-06-01", dataset))
+        assert rows(stored) == rows(build(enriched)), dataset
