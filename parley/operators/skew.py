@@ -3,10 +3,12 @@
 A sort-merge join sends every row of a key to one task, so a key holding a third
 of the rows makes one task do a third of the work.  ``join_per_key`` splits the
 keys first: keys holding at least ``hot_share`` of the rows are found with a
-map-side-combined count, and there can be at most ``1 / hot_share`` of them, so
-their per-key facts form a table of proven small size that is broadcast.  Rows of
-hot keys join that broadcast where they already are, with no shuffle; all other
-rows take the ordinary shuffle join.
+map-side-combined count, and there can be at most ``1 / hot_share`` of them.  Of
+those, the keys with at most ``max_facts`` per-key facts form a table of at most
+``max_facts / hot_share`` rows -- a size bound that holds by construction -- and that
+table is broadcast.  Rows of those keys join it where they already are, with no
+shuffle; all other rows, including a hot key with unusually many facts, take the
+ordinary shuffle join, where adaptive execution may still split a skewed partition.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the rows (so at most 1000 keys are).
 DEFAULT_HOT_SHARE = 0.001
+# At most this many per-key facts of a hot key are broadcast.
+DEFAULT_MAX_FACTS = 1000
 
 
 def hot_keys(rows: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
@@ -30,11 +34,17 @@ def hot_keys(rows: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SH
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: list[str],
+    hot_share: float = DEFAULT_HOT_SHARE,
+    max_facts: int = DEFAULT_MAX_FACTS,
 ) -> DataFrame:
     """Inner join of ``rows`` (possibly skewed) to ``per_key`` (a few rows per key) on ``keys``."""
-    hot = hot_keys(rows, keys, hot_share)
-    hot_facts = per_key.join(F.broadcast(hot), keys)
+    candidates = per_key.join(F.broadcast(hot_keys(rows, keys, hot_share)), keys)
+    fact_counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_facts"))
+    hot = fact_counts.where(F.col("_facts") <= max_facts).select(*keys)
+    hot_facts = candidates.join(F.broadcast(hot), keys)
     hot_part = rows.join(F.broadcast(hot_facts), keys)
     cold_part = rows.join(F.broadcast(hot), keys, "left_anti").join(per_key, keys)
     return hot_part.unionByName(cold_part)

@@ -73,7 +73,8 @@ def test_hot_keys_join_in_place(spark):
     rows = spark.createDataFrame([(1, i) for i in range(90)] + [(k, 0) for k in range(2, 12)], "k long, v long")
     facts = spark.createDataFrame([(k, f"f{k}") for k in range(1, 12)] + [(1, "g1")], "k long, f string")
     assert [r.k for r in hot_keys(rows, ["k"], 0.5).collect()] == [1]
-    for share in (0.5, 0.05, 1.0):
-        joined = join_per_key(rows, facts, ["k"], share)
+    for share, cap in ((0.5, 1000), (0.05, 1000), (1.0, 1000), (0.5, 1)):
+        # With cap 1, key 1 has too many facts to broadcast and takes the shuffle join.
+        joined = join_per_key(rows, facts, ["k"], share, cap)
         assert joined.count() == 90 * 2 + 10
         assert rows.join(facts, "k").exceptAll(joined.select("k", "v", "f")).count() == 0
