@@ -1,0 +1,112 @@
+"""A stored table updated by key, rewriting only the partitions that change.
+
+Rows are partitioned by a column that clusters recently changed keys together (the
+drop month or micro-batch in which a conversation last changed).  A small manifest,
+one row per partition, names each partition's current files; every update writes
+the partitions it changes as a new version and then a new manifest version.  The
+manifest is the commit point: an update that stops before it leaves the previous
+table in force, and repeating it writes the same rows again.  Without a table
+format at hand, this gives key-level upserts whose cost follows the changed
+partitions, not the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parley.sources import lake
+
+_MANIFEST_SCHEMA = "part string, path string"
+_PART = "_part"
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions, in order (version names must sort in commit order)."""
+    base = f"{root.rstrip('/')}/manifest"
+    names = [n.split("=", 1)[1] for n in lake.list_children(spark, base) if n.startswith("v=")]
+    return sorted(v for v in names if lake.is_complete(spark, f"{base}/v={v}"))
+
+
+def _manifest(spark: SparkSession, root: str, version: str) -> dict[str, str]:
+    path = f"{root.rstrip('/')}/manifest/v={version}"
+    return {r["part"]: r["path"] for r in spark.read.schema(_MANIFEST_SCHEMA).parquet(path).collect()}
+
+
+def current_manifest(spark: SparkSession, root: str, before: str | None = None) -> dict[str, str]:
+    """Partition -> files of the latest committed version (older than ``before``)."""
+    done = [v for v in versions(spark, root) if before is None or v < before]
+    return _manifest(spark, root, done[-1]) if done else {}
+
+
+def read(spark: SparkSession, root: str, schema, before: str | None = None) -> DataFrame:
+    paths = list(current_manifest(spark, root, before).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def rows_for_keys(
+    spark: SparkSession, root: str, schema, keys: DataFrame, part_col: str, before: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The stored rows of the given keys, and the partitions that hold them.
+
+    Finding the partitions reads only the key and partition columns of the table.
+    """
+    manifest = current_manifest(spark, root, before)
+    if not manifest:
+        return spark.createDataFrame([], schema), []
+    key_cols = keys.columns
+    stored = spark.read.schema(schema).parquet(*manifest.values())
+    touched = stored.select(*key_cols, part_col).join(keys, key_cols, "left_semi")
+    parts = [r[part_col] for r in touched.select(part_col).distinct().collect()]
+    if not parts:
+        return spark.createDataFrame([], schema), []
+    in_parts = spark.read.schema(schema).parquet(*[manifest[p] for p in parts])
+    return in_parts.join(keys, key_cols, "left_semi"), parts
+
+
+def replace_keys(
+    spark: SparkSession,
+    root: str,
+    version: str,
+    new_rows: DataFrame,
+    key_cols: list[str],
+    part_col: str,
+    schema,
+    keys: DataFrame | None = None,
+    affected: list[str] | None = None,
+) -> None:
+    """Make ``new_rows`` the only rows of ``keys`` (by default, of their own keys),
+    as version ``version``.
+
+    Partitions holding any of those keys are rewritten without them; ``new_rows``
+    are added under their own ``part_col`` values; all other partitions keep their
+    files.  ``affected`` may pass the partitions ``rows_for_keys`` already found.
+    A version already committed is left as it is.
+    """
+    root = root.rstrip("/")
+    done = versions(spark, root)
+    if version in done:
+        return
+    manifest = current_manifest(spark, root, before=version)
+    if keys is None:
+        keys = new_rows.select(*key_cols).distinct()
+    if affected is None:
+        _, affected = rows_for_keys(spark, root, schema, keys, part_col, before=version)
+    out_rows = new_rows
+    if affected:
+        kept = spark.read.schema(schema).parquet(*[manifest[p] for p in affected]).join(
+            keys, key_cols, "left_anti"
+        )
+        out_rows = kept.unionByName(new_rows)
+    out = f"{root}/v={version}"
+    lake.write_parquet(out_rows.withColumn(_PART, F.col(part_col)), out, (_PART,), balance=False)
+    written = {
+        n.split("=", 1)[1]: f"{out}/{n}" for n in lake.list_children(spark, out) if n.startswith(f"{_PART}=")
+    }
+    updated = {p: path for p, path in manifest.items() if p not in affected}
+    updated.update(written)
+    spark.createDataFrame(sorted(updated.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/manifest/v={version}")

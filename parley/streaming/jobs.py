@@ -17,6 +17,7 @@ from parley.functions.times import TIMED_MESSAGES_SQL, utc_month, utc_year
 from parley.operators import conversations as conv
 from parley.operators.conversations import with_sent_seconds
 from parley.operators.enrich import dedup_messages, enrich_messages
+from parley.sources import keyed_table
 from parley.streaming import state
 
 _DEFAULT_TRIGGER = {"availableNow": True}
@@ -166,29 +167,64 @@ def dedup_result(spark, sink: str) -> DataFrame:
     return rows.select(*schemas.MESSAGES.fieldNames())
 
 
+ROLLUP_SCHEMA = (
+    "orderId bigint, fromId bigint, "
+    "first_key struct<has_t: boolean, t: bigint, id: bigint, at: timestamp_ntz>, "
+    "last_key struct<no_t: boolean, rev_t: bigint, rev_id: bigint, at: timestamp_ntz, stage: string>, "
+    "rows bigint, courier_rows bigint, customer_rows bigint, flags bigint, "
+    "first_courier bigint, first_customer bigint, t_min bigint, t_max bigint, max_stage string, "
+    "last_batch string"
+)
+STORED_SUMMARY_SCHEMA = schemas.SUMMARY.add("last_batch", "string")
+OPENERS_SCHEMA = "order_id bigint, first_message_by string, batch bigint"
+
+
+def _batch_version(batch_id: int) -> str:
+    # Zero-padded, so versions sort in batch order.
+    return f"{batch_id:012d}"
+
+
 def start_conversation_summary(
     stream: DataFrame, orders: DataFrame, root: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:
     """Keep the conversation summary current as messages arrive, late ones included.
 
     State is the per-(conversation, sender) rollup, whose partials merge
-    associatively, plus the opener rows.  Each micro-batch merges its own rollup into
-    the previous state version, appends its opener rows, and publishes a new summary
-    version computed from the merged state and the (static) orders feed.
+    associatively, plus the opener rows.  Both the rollup and the published summary
+    are key-updated tables (``parley.sources.keyed_table``) partitioned by the batch
+    that last changed a conversation, so a micro-batch reads and rewrites only the
+    partitions holding the conversations it touches: it merges its rollup into
+    theirs, appends its opener rows, and replaces their summary rows.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        version = _batch_version(batch_id)
         partial = conv.sender_rollup(batch)
-        previous = state.read_version(spark, f"{root}/rollup", before=batch_id)
-        merged = partial if previous is None else conv.merge_rollups(previous, partial)
-        rollup_path = state.write_version(merged, f"{root}/rollup", batch_id)
+        touched = partial.select(ORDER_ID).distinct()
+        old, affected = keyed_table.rows_for_keys(
+            spark, f"{root}/rollup", ROLLUP_SCHEMA, touched, "last_batch", before=version
+        )
+        merged = conv.merge_rollups(old.drop("last_batch"), partial).withColumn("last_batch", F.lit(version))
+        keyed_table.replace_keys(
+            spark, f"{root}/rollup", version, merged, [ORDER_ID], "last_batch", ROLLUP_SCHEMA,
+            keys=touched, affected=affected,
+        )
         state.write_batch(conv.opener_rows(batch), f"{root}/openers", batch_id)
-        openers = state.read_batches(
-            spark, f"{root}/openers", "order_id bigint, first_message_by string, batch int"
-        ).where(F.col("batch") <= batch_id).drop("batch")
-        metrics = conv.metrics_from_rollup(spark.read.parquet(rollup_path))
-        state.write_version(conv.summary_from_parts(metrics, openers, orders), f"{root}/summary", batch_id)
+        touched_ids = touched.withColumnRenamed(ORDER_ID, "order_id")
+        openers = (
+            state.read_batches(spark, f"{root}/openers", OPENERS_SCHEMA)
+            .where(F.col("batch") <= batch_id)
+            .drop("batch")
+            .join(touched_ids, "order_id", "left_semi")
+        )
+        current = keyed_table.read(spark, f"{root}/rollup", ROLLUP_SCHEMA).join(touched, ORDER_ID, "left_semi")
+        metrics = conv.metrics_from_rollup(current.drop("last_batch"))
+        rows = conv.summary_from_parts(metrics, openers, orders).withColumn("last_batch", F.lit(version))
+        keyed_table.replace_keys(
+            spark, f"{root}/summary", version, rows, ["order_id"], "last_batch", STORED_SUMMARY_SCHEMA,
+            keys=touched_ids,
+        )
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -199,10 +235,7 @@ def start_conversation_summary(
 
 
 def summary_result(spark, root: str) -> DataFrame:
-    current = state.read_version(spark, f"{root}/summary")
-    if current is None:
-        return spark.createDataFrame([], schemas.SUMMARY)
-    return current.select(*schemas.SUMMARY_COLUMNS)
+    return keyed_table.read(spark, f"{root}/summary", STORED_SUMMARY_SCHEMA).select(*schemas.SUMMARY_COLUMNS)
 
 
 REPLY_WINDOW_SECONDS = 1800
