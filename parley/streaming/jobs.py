@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from parley import schemas
 from parley.config import INGESTED_AT, MESSAGE_ID, MONTH, ORDER_ID, SENT_SECONDS, YEAR
@@ -175,7 +176,7 @@ ROLLUP_SCHEMA = (
     "first_courier bigint, first_customer bigint, t_min bigint, t_max bigint, max_stage string, "
     "last_batch string"
 )
-STORED_SUMMARY_SCHEMA = schemas.SUMMARY.add("last_batch", "string")
+STORED_SUMMARY_SCHEMA = StructType(schemas.SUMMARY.fields + [StructField("last_batch", StringType())])
 OPENERS_SCHEMA = "order_id bigint, first_message_by string, batch bigint"
 
 

@@ -181,3 +181,11 @@ def test_intermediate_tables_are_kept_on_request(spark, data_root, scratch):
     ):
         stored = spark.read.parquet(lake.run_path(scratch, "2024-06-01", dataset))
         assert rows(stored) == rows(build(enriched)), dataset
+
+
+def test_jobs_leave_the_shared_schemas_alone():
+    import importlib
+
+    for module in ("parley.plans.drops", "parley.streaming.jobs"):
+        importlib.import_module(module)
+    assert len(schemas.SUMMARY.fields) == 11
