@@ -9,7 +9,7 @@ from parley.operators.enrich import enrich_messages
 from parley.operators.quality import CheckFailed
 from parley.plans import batch
 from parley.sources import lake
-from parley.sources.tables import read_feed_lines, read_messages, read_orders
+from parley.sources.tables import read_feed_lines, read_messages
 from tests.edge_rows import edge_messages, edge_orders
 
 
