@@ -74,17 +74,26 @@ def _parsed_paths(lake_root: str, run_date: str) -> dict[str, str]:
 
 
 def parse_landed(spark: SparkSession, lake_root: str, run_date: str) -> None:
-    """Type the landed lines; write valid messages, valid orders and the quarantine."""
+    """Type the landed lines; write valid messages, valid orders and the quarantine.
+
+    Every line is parsed once, into a staging table partitioned by feed and validity
+    (hidden from readers and the inventory by its leading underscore); the three
+    outputs are then pruned reads of it.  A message's arrival time (``ingestedAt``)
+    is the landing time of its line, carried along, so no join is needed.
+    """
     landed = _landed(spark, lake_root, run_date)
     paths = _parsed_paths(lake_root, run_date)
-    msg_ok, msg_bad = feeds.parse_message_feed(landed)
-    ord_ok, ord_bad = feeds.parse_order_feed(landed)
-    landed_at = landed.select("lineId", F.col("landedAt").alias(INGESTED_AT))
-    # A message row's arrival time is the landing time of its line.
-    messages = msg_ok.join(landed_at, "lineId").select(*schemas.MESSAGES.fieldNames())
-    lake.write_parquet(messages, paths["messages"])
-    lake.write_parquet(ord_ok.select(*schemas.ORDERS.fieldNames()), paths["orders"])
-    lake.write_parquet(msg_bad.unionByName(ord_bad), paths["quarantine"])
+    staging = lake.run_path(lake_root, run_date, "_parsing")
+    typed = feeds.checked_lines(landed)
+    lake.write_parquet(typed, staging, ("feed", "valid"), balance=False)
+    checked = spark.read.schema(typed.schema).parquet(staging)
+    valid = checked.where(F.col("valid"))
+    messages = valid.where(F.col("feed") == F.lit(feeds.MESSAGES_FEED)).withColumn(INGESTED_AT, F.col("landedAt"))
+    lake.write_parquet(messages.select(*schemas.MESSAGES.fieldNames()), paths["messages"])
+    orders = valid.where(F.col("feed") == F.lit(feeds.ORDERS_FEED))
+    lake.write_parquet(orders.select(*schemas.ORDERS.fieldNames()), paths["orders"])
+    lake.write_parquet(feeds.quarantined_rows(checked.where(~F.col("valid"))), paths["quarantine"])
+    lake.remove_own_folder(spark, staging)
 
 
 def run_batch(

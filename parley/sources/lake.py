@@ -60,6 +60,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
