@@ -48,22 +48,27 @@ def land_raw_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.land_raw(lines, work_root(spark, "lake"), run_date_of(drop), drop)
 
 
-def _write_quarantine(spark: SparkSession, bad: DataFrame, name: str) -> None:
-    lake.write_parquet(bad, f"{work_root(spark, 'quarantine')}/{name}")
+def _parse_once(spark: SparkSession, checked: DataFrame, schema, name: str) -> DataFrame:
+    """Store every checked line once, split by validity; write the quarantine from the
+    stored lines and return the valid records read back, so each line is parsed once."""
+    root = work_root(spark, f"parse-{name}")
+    typed = checked.withColumn("valid", F.col("_reason").isNull())
+    lake.write_parquet(typed, f"{root}/checked", ("valid",), balance=False)
+    stored = spark.read.schema(typed.schema).parquet(f"{root}/checked")
+    lake.write_parquet(feeds.quarantined_rows(stored.where(~F.col("valid"))), f"{root}/quarantine")
+    return feeds.valid_rows(stored.where(F.col("valid")), schema)
 
 
 def parse_message_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid message lines as typed rows; the invalid ones are written to a quarantine table."""
     checked = feeds.checked_message_lines(read_feed_lines(spark, tables_dir))
-    _write_quarantine(spark, feeds.quarantined_rows(checked), "messages")
-    return feeds.valid_rows(checked, schemas.MESSAGE_RECORD)
+    return _parse_once(spark, checked, schemas.MESSAGE_RECORD, "messages")
 
 
 def parse_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid order lines as typed rows; the invalid ones are written to a quarantine table."""
     checked = feeds.checked_order_lines(read_feed_lines(spark, tables_dir))
-    _write_quarantine(spark, feeds.quarantined_rows(checked), "orders")
-    return feeds.valid_rows(checked, schemas.ORDERS)
+    return _parse_once(spark, checked, schemas.ORDERS, "orders")
 
 
 def feed_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
