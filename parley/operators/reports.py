@@ -290,3 +290,42 @@ SELECT customerId AS customer_id, count(DISTINCT orderId) AS conversations,
        min(t) AS first_message_at, max(t) AS last_message_at
 FROM timed GROUP BY customerId
 """
+
+
+# Silence after which the next message of a chat starts a new session.
+SESSION_GAP_SECONDS = 6 * 3600
+
+
+def conversation_sessions(
+    messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, partitions: int | None = None
+) -> DataFrame:
+    """Per conversation: messages with a readable time, sessions split at silences longer
+    than ``gap_seconds``, and the longest silence (NULL for a single message).
+
+    Each message's predecessor comes from ``with_previous``, which range-partitions
+    the messages so that a hot conversation is cut into balanced pieces.
+    """
+    from parley.config import MESSAGE_ID
+    from parley.operators.sequence import with_previous
+
+    timed = keyed_messages(messages).where(F.col(SENT_SECONDS).isNotNull()).select(
+        ORDER_ID, MESSAGE_ID, F.col(SENT_SECONDS).alias("t")
+    )
+    gaps = with_previous(timed, ORDER_ID, ["t", MESSAGE_ID], ["t"], partitions).withColumn(
+        "_gap", F.col("t") - F.col("_prev.t")
+    )
+    return gaps.groupBy(F.col(ORDER_ID).alias("order_id")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count_if(F.col("_gap") > gap_seconds) + 1).alias("sessions"),
+        F.max("_gap").alias("longest_gap_seconds"),
+    )
+
+
+CONVERSATION_SESSIONS_SQL = "WITH " + TIMED_MESSAGES_SQL + """,
+gaps AS (
+  SELECT orderId, t - lag(t) OVER (PARTITION BY orderId ORDER BY t, messageId) AS gap
+  FROM timed WHERE orderId IS NOT NULL AND t IS NOT NULL)
+SELECT orderId AS order_id, count(*) AS messages, count(*) FILTER (WHERE gap > 21600) + 1 AS sessions,
+       max(gap) AS longest_gap_seconds
+FROM gaps GROUP BY orderId
+"""

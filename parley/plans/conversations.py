@@ -182,3 +182,7 @@ def approx_participants_per_city(spark: SparkSession, tables_dir: str) -> DataFr
 
 def first_responder_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conv.first_responder_times(read_messages(spark, tables_dir))
+
+
+def conversation_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.conversation_sessions(read_messages(spark, tables_dir))
