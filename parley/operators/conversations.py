@@ -234,7 +234,8 @@ def message_reply_delays(messages: DataFrame) -> DataFrame:
     keyed = keyed_messages(messages)
     t = F.col(SENT_SECONDS)
     firsts = keyed.groupBy(ORDER_ID).agg(
-        F.min(F.struct(_order_key(t).alias("key"), F.col(FROM_ID).alias("from_id"))).alias("first")
+        F.min(F.struct(_order_key(t).alias("key"), F.col(FROM_ID).alias("from_id"))).alias("first"),
+        F.count(F.lit(1)).alias("_n"),
     )
     delay = F.when(
         F.col(FROM_ID).isNotNull()
@@ -242,7 +243,9 @@ def message_reply_delays(messages: DataFrame) -> DataFrame:
         & (F.col(FROM_ID) != F.col("first.from_id")),
         t - F.col("first.key.t"),
     )
-    return join_per_key(keyed, firsts, [ORDER_ID]).select(
+    # The per-conversation aggregate also counts the rows, which finds the hot keys.
+    counts = firsts.select(ORDER_ID, "_n")
+    return join_per_key(keyed, firsts.drop("_n"), [ORDER_ID], counts=counts).select(
         MESSAGE_ID, ORDER_ID, delay.alias("reply_delay_seconds")
     )
 

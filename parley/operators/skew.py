@@ -22,9 +22,16 @@ DEFAULT_HOT_SHARE = 0.001
 DEFAULT_MAX_FACTS = 1000
 
 
-def hot_keys(rows: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of ``rows``: at most ``1 / hot_share`` of them."""
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+def hot_keys(
+    rows: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE, counts: DataFrame | None = None
+) -> DataFrame:
+    """Keys holding at least ``hot_share`` of ``rows``: at most ``1 / hot_share`` of them.
+
+    ``counts`` (the keys and ``_n``, rows per key) may come from an aggregate the
+    caller computes anyway, which saves a pass over ``rows``.
+    """
+    if counts is None:
+        counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))
@@ -39,9 +46,13 @@ def join_per_key(
     keys: list[str],
     hot_share: float = DEFAULT_HOT_SHARE,
     max_facts: int = DEFAULT_MAX_FACTS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join of ``rows`` (possibly skewed) to ``per_key`` (a few rows per key) on ``keys``."""
-    candidates = per_key.join(F.broadcast(hot_keys(rows, keys, hot_share)), keys)
+    """Inner join of ``rows`` (possibly skewed) to ``per_key`` (a few rows per key) on ``keys``.
+
+    ``counts`` is passed on to ``hot_keys``.
+    """
+    candidates = per_key.join(F.broadcast(hot_keys(rows, keys, hot_share, counts)), keys)
     fact_counts = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_facts"))
     hot = fact_counts.where(F.col("_facts") <= max_facts).select(*keys)
     hot_facts = candidates.join(F.broadcast(hot), keys)
