@@ -209,9 +209,12 @@ def summary_from_parts(
     """Join per-conversation metrics to the opener rows and the orders feed (see
     ``conversation_summary``).  ``openers`` holds ``order_id`` and ``first_message_by``."""
     cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
+    keys = [*by, "order_id"]
     # Opener rows are many for a chat flagged over and over (a monitoring probe, say);
-    # they join the per-conversation facts without being shuffled to one task.
-    return join_per_key(openers, metrics.join(cities, "order_id"), [*by, "order_id"]).select(
+    # they join the per-conversation facts without being shuffled to one task.  The
+    # metrics already count each conversation's flagged rows, which finds the hot keys.
+    counts = metrics.select(*keys, F.col("flags").alias("_n")) if "flags" in metrics.columns else None
+    return join_per_key(openers, metrics.join(cities, "order_id"), keys, counts=counts).select(
         *by, *SUMMARY_COLUMNS
     )
 
