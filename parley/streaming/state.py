@@ -49,8 +49,3 @@ def read_version(spark: SparkSession, root: str, before: int | None = None) -> D
     if not ids:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/v={ids[-1]}")
-
-
-def max_or_none(df: DataFrame, column: str):
-    row = df.agg(F.max(column).alias("m")).first()
-    return None if row is None else row["m"]
