@@ -10,7 +10,6 @@ batch starts from exactly the state it started from the first time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parley.sources import lake
 
