@@ -39,10 +39,11 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/parley-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def busiest_drop_month(messages: DataFrame) -> str:
+def busiest_drop_month(messages: DataFrame, default: str | None = None) -> str:
     """The drop month ('YYYY-MM' of ``ingestedAt``) with the most rows; ties go to the earliest.
 
-    A one-row aggregate, fetched to pick the default month of month-scoped jobs.
+    A one-row aggregate, fetched to pick the default month of month-scoped jobs.  An
+    empty log gives ``default``, or an error when there is none.
     """
     row = (
         messages.groupBy(month_label(INGESTED_AT).alias("m"))
@@ -51,5 +52,7 @@ def busiest_drop_month(messages: DataFrame) -> str:
         .first()
     )
     if row is None:
+        if default is not None:
+            return default
         raise ValueError("the message log is empty; no drop month to choose")
     return row["m"]

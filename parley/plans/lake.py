@@ -75,9 +75,13 @@ def feed_file_validation_report(spark: SparkSession, tables_dir: str) -> DataFra
     return feeds.feed_file_validation_report(read_feed_lines(spark, tables_dir))
 
 
+# Run date used to name the outputs of a whole-log job over an empty log.
+EMPTY_LOG_MONTH = "1970-01"
+
+
 def _enriched_store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     messages = read_messages(spark, tables_dir)
-    run_date = run_date_of(busiest_drop_month(messages))
+    run_date = run_date_of(busiest_drop_month(messages, EMPTY_LOG_MONTH))
     path = lake.run_path(work_root(spark, "lake"), run_date, lake.ENRICHED)
     lake.write_parquet(_enrich(messages), path, (YEAR, MONTH))
     return path, messages
@@ -100,6 +104,8 @@ def read_messages_for_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         .orderBy(F.col("n").desc(), YEAR, MONTH)
         .first()
     )
+    if busiest is None:
+        return lake.read_enriched(spark, path).limit(0)
     return lake.read_enriched(spark, path, busiest[YEAR], busiest[MONTH])
 
 
@@ -113,7 +119,7 @@ def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _published(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_messages(spark, tables_dir)
     summary = conv.conversation_summary(messages, read_orders(spark, tables_dir))
-    run_date = run_date_of(busiest_drop_month(messages))
+    run_date = run_date_of(busiest_drop_month(messages, EMPTY_LOG_MONTH))
     return lake.publish_summary(summary, work_root(spark, "lake"), run_date)
 
 
@@ -174,6 +180,8 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def update_lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, chosen = _batch_lake(spark, tables_dir, drops=2)
+    if not chosen:
+        return lake.inventory(spark, root)
     return lake.update_inventory(spark, root, run_date_of(chosen[0]))
 
 
