@@ -329,3 +329,41 @@ SELECT orderId AS order_id, count(*) AS messages, count(*) FILTER (WHERE gap > 2
        max(gap) AS longest_gap_seconds
 FROM gaps GROUP BY orderId
 """
+
+
+def stage_at_first_message_distribution(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Conversations per (city, order stage of the chat's first message): do chats start
+    at pickup or during delivery?
+
+    The first message is the earliest by time (unreadable first), then id, first
+    arrival and sender; its stage is kept verbatim.  Each conversation counts once
+    per orders-feed row of its order, so orderless chats are left out.
+    """
+    from parley.config import CITY_CODE, FROM_ID, ORDER_STAGE
+    from parley.operators.conversations import _order_key
+
+    t = F.col(SENT_SECONDS)
+    first_row = F.struct(
+        _order_key(t).alias("key"), F.col(FROM_ID).alias("from_id"), F.col(ORDER_STAGE).alias("stage")
+    )
+    first = keyed_messages(messages).groupBy(ORDER_ID).agg(
+        F.min(first_row).getField("stage").alias("first_message_order_stage")
+    )
+    return (
+        first.join(orders.select(ORDER_ID, CITY_CODE), ORDER_ID)
+        .groupBy(F.col(CITY_CODE).alias("city_code"), "first_message_order_stage")
+        .agg(F.count(F.lit(1)).alias("conversations"))
+    )
+
+
+STAGE_AT_FIRST_MESSAGE_DISTRIBUTION_SQL = "WITH " + TIMED_MESSAGES_SQL + """,
+firsts AS (
+  SELECT orderId, orderStage AS first_message_order_stage FROM (
+    SELECT orderId, orderStage, row_number() OVER (
+      PARTITION BY orderId ORDER BY t ASC NULLS FIRST, messageId, ingestedAt, fromId NULLS FIRST,
+                                    orderStage NULLS FIRST) AS rn
+    FROM timed WHERE orderId IS NOT NULL) WHERE rn = 1)
+SELECT o.cityCode AS city_code, f.first_message_order_stage, count(*) AS conversations
+FROM firsts f JOIN delivery_orders o USING (orderId)
+GROUP BY ALL
+"""

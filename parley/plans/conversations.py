@@ -186,3 +186,9 @@ def first_responder_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversation_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.conversation_sessions(read_messages(spark, tables_dir))
+
+
+def stage_at_first_message_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stage_at_first_message_distribution(
+        read_messages(spark, tables_dir), read_orders(spark, tables_dir)
+    )

@@ -23,6 +23,7 @@ CASES = [
     (plans.monthly_message_volume, rep.MONTHLY_MESSAGE_VOLUME_SQL),
     (plans.hourly_chat_load, rep.HOURLY_CHAT_LOAD_SQL),
     (plans.conversation_sessions, rep.CONVERSATION_SESSIONS_SQL),
+    (plans.stage_at_first_message_distribution, rep.STAGE_AT_FIRST_MESSAGE_DISTRIBUTION_SQL),
     (plans.courier_chat_load, rep.COURIER_CHAT_LOAD_SQL),
     (plans.customer_chat_activity, rep.CUSTOMER_CHAT_ACTIVITY_SQL),
     (plans.orders_without_messages, diag.ORDERS_WITHOUT_MESSAGES_SQL),
