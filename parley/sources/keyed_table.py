@@ -46,6 +46,17 @@ def read(spark: SparkSession, root: str, schema, before: str | None = None) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_parts(
+    spark: SparkSession, root: str, schema, keep, before: str | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The rows of the partitions whose name satisfies ``keep(name)``, and those names."""
+    manifest = current_manifest(spark, root, before)
+    parts = sorted(p for p in manifest if keep(p))
+    if not parts:
+        return spark.createDataFrame([], schema), []
+    return spark.read.schema(schema).parquet(*[manifest[p] for p in parts]), parts
+
+
 def rows_for_keys(
     spark: SparkSession, root: str, schema, keys: DataFrame, part_col: str, before: str | None = None
 ) -> tuple[DataFrame, list[str]]:

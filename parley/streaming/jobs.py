@@ -7,6 +7,8 @@ arrived, checkpoint, and stop, which is how a scheduled incremental job runs; pa
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -282,9 +284,22 @@ def _merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy(ORDER_ID, "fromId").agg(F.min("first").alias("first"))
 
 
+FIRSTS_SCHEMA = "orderId bigint, fromId bigint, first struct<t: bigint, id: bigint>, opener_month string"
 ALERT_SCHEMA = "order_id bigint, first_message_at bigint, opener_from_id bigint"
 
 
+def _month_of(seconds) -> str:
+    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m")
+
+
+def _with_opener_month(firsts: DataFrame) -> DataFrame:
+    """Tag each sender row with the UTC month of its conversation's first message."""
+    opener_t = F.min(F.col("first.t")).over(Window.partitionBy(ORDER_ID))
+    return firsts.withColumn(
+        "opener_month", F.format_string("%04d-%02d", utc_year(opener_t), utc_month(opener_t))
+    )
+
+
 def start_unanswered_alerts(
     stream: DataFrame,
     root: str,
@@ -298,24 +313,46 @@ def start_unanswered_alerts(
     The opener is the earliest message by time, then id, whichever order messages
     arrive in; so a conversation is decided only when the arrival clock (the latest
     ``ingestedAt`` seen) is ``lateness`` past its reply window.  State is each
-    sender's first message per conversation; alerts are appended per batch, never
-    twice.  ``flush_alerts`` decides the rest at the end of the input.
+    sender's first message per conversation, in a key-updated table partitioned by
+    the month of the conversation's first message: a micro-batch rewrites only the
+    partitions of the conversations it touches, and decides only the months whose
+    deadline the clock has just passed plus the conversations it touched.  Alerts
+    are appended per batch, never twice; ``flush_alerts`` decides the rest at the end
+    of the input.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = _alert_firsts(batch)
-        previous = state.read_version(spark, f"{root}/firsts", before=batch_id)
-        merged = firsts if previous is None else _merge_firsts(previous, firsts)
-        path = state.write_version(merged, f"{root}/firsts", batch_id)
+        version = _batch_version(batch_id)
+        partial = _alert_firsts(batch)
+        touched = partial.select(ORDER_ID).distinct()
+        old, affected = keyed_table.rows_for_keys(
+            spark, f"{root}/firsts", FIRSTS_SCHEMA, touched, "opener_month", before=version
+        )
+        merged = _with_opener_month(_merge_firsts(old.drop("opener_month"), partial))
+        keyed_table.replace_keys(
+            spark, f"{root}/firsts", version, merged, [ORDER_ID], "opener_month", FIRSTS_SCHEMA,
+            keys=touched, affected=affected,
+        )
         clocks = state.read_version(spark, f"{root}/clock", before=batch_id)
+        previous = None if clocks is None else clocks.first()["clock"]
         batch_clock = batch.agg(F.max(F.unix_seconds(arrival_instant())).alias("clock"))
         clock_df = batch_clock if clocks is None else clocks.unionByName(batch_clock).agg(F.max("clock").alias("clock"))
         clock_path = state.write_version(clock_df, f"{root}/clock", batch_id)
         clock = spark.read.parquet(clock_path).first()["clock"]
         if clock is None:
             return
-        _emit(spark, _alert_decisions(spark.read.parquet(path), clock, window, lateness), root, batch_id)
+        newest = _month_of(clock - window - lateness)
+        oldest = None if previous is None else _month_of(previous - window - lateness)
+        touched_months = set(
+            r["opener_month"] for r in merged.select("opener_month").distinct().collect()
+        )
+
+        def due(month: str) -> bool:
+            return month in touched_months or (month <= newest and (oldest is None or month >= oldest))
+
+        candidates, _ = keyed_table.read_parts(spark, f"{root}/firsts", FIRSTS_SCHEMA, due)
+        _emit(spark, _alert_decisions(candidates.drop("opener_month"), clock, window, lateness), root, batch_id)
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -338,9 +375,8 @@ FLUSH_BATCH_ID = 2**62
 
 def flush_alerts(spark, root: str, window: int = REPLY_WINDOW_SECONDS) -> None:
     """At the end of the input, decide every conversation not yet decided."""
-    current = state.read_version(spark, f"{root}/firsts")
-    if current is not None:
-        _emit(spark, _alert_decisions(current, None, window, 0), root, FLUSH_BATCH_ID)
+    current = keyed_table.read(spark, f"{root}/firsts", FIRSTS_SCHEMA).drop("opener_month")
+    _emit(spark, _alert_decisions(current, None, window, 0), root, FLUSH_BATCH_ID)
 
 
 def alerts_result(spark, root: str) -> DataFrame:
