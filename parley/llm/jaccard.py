@@ -11,10 +11,10 @@ holds in every order, so a pair that fails in one needs no comparison.  The orde
 
 Only pairs that share a prefix token in both of the latter are compared, on their whole sets.
 
-Equal sets count as one.  In a large group of near copies, every set is first compared with the smallest
+Equal sets count as one.  In a large group of near copies, every set is first compared with the least changed
 member of its token's group, and linked sets form components.  After that only pairs from different
-components are compared, so the work does not grow with the square of the group, and no link between
-components is missed.
+components are compared, and only where their sizes and sketches allow a link.  No link between components
+is missed.
 
 A shingle is five consecutive words, with A-Z as a-z; a shorter text is one shingle.  Null, empty and blank
 texts have none and link with nothing.  Shingles and sets are told apart by 64-bit hashes.
@@ -37,7 +37,10 @@ WORDS = 5
 PERCENT = 80
 SLICE_BYTES = 8 << 20
 #: Prefix tokens in one bucket of the first exchange, about.
-BUCKET_TOKENS = 300_000
+BUCKET_TOKENS = 1_500_000
+LEAST_BUCKETS = 64
+#: Words of 64 bits in the sketch of a set's common tokens.
+SKETCH_WORDS = 4
 
 PACKED = "bucket int, tokens binary, owners binary, sets binary, hits binary"
 
@@ -60,7 +63,8 @@ def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
 
 def set_key(tokens: np.ndarray) -> int:
     """One number for a whole set."""
-    return int(texts.mix(np.array([np.bitwise_xor.reduce(texts.mix(tokens)) + tokens.sum(dtype=np.uint64)], np.uint64)).view(np.int64)[0])
+    whole = texts.mix(np.array([np.bitwise_xor.reduce(texts.mix(tokens))])) + np.array([tokens.sum(dtype=np.uint64)])
+    return int(texts.mix(whole).view(np.int64)[0])
 
 
 def needed(size: int) -> int:
@@ -170,22 +174,28 @@ def token_table(documents: DataFrame) -> DataFrame:
 
 
 def rare_first_prefixes(sets: DataFrame) -> DataFrame:
-    """``ordering, token, key, n``: each set's prefix in two orders that both put rare tokens first.
+    """``ordering, token, key, n, alone, sketch_0...``: each set's prefix in two orders, rare tokens first.
 
     Tokens of one set only come first of all.  They match nothing and are left out, and a set whose whole
-    prefix consists of them drops out.
+    prefix consists of them drops out.  ``alone`` counts them.  The sketch has a bit for each of many classes
+    of the other tokens, set where the set has an odd number of them.
     """
     tokens = sets.select("key", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("frequency")).filter("frequency > 1")
-    shared = tokens.join(common, "token").groupBy("key", "n").agg(F.collect_list(F.struct("frequency", "token")).alias("shared"))
-    left = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - (F.col("n") - F.size("shared"))
+    bit = F.expr("shiftleft(1L, cast(token & 63 AS int))")
+    word = F.pmod(F.shiftright("token", 6), F.lit(SKETCH_WORDS))
+    sketch = [F.coalesce(F.bit_xor(F.when(word == k, bit)), F.lit(0)).cast("long").alias(f"sketch_{k}") for k in range(SKETCH_WORDS)]
+    shared = tokens.join(common, "token").groupBy("key", "n").agg(F.collect_list(F.struct("frequency", "token")).alias("shared"), *sketch)
+    shared = shared.withColumn("alone", F.col("n") - F.size("shared"))
+    left = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - F.col("alone")
 
     def prefix(number: int, rank: Column) -> Column:
         ranked = F.sort_array(F.transform("shared", lambda s: F.struct(rank(s).alias("rank"), F.xxhash64(F.lit(number), s["token"]).alias("tie"), s["token"].alias("token"))))
         return F.transform(F.slice(ranked, 1, F.col("left").cast("int")), lambda s: F.struct(F.lit(number).alias("ordering"), s["token"].alias("token")))
 
     orders = F.concat(prefix(0, lambda s: s["frequency"]), prefix(1, lambda s: F.floor(F.log2(s["frequency"]))))
-    return shared.withColumn("left", left).filter("left > 0").select("key", "n", F.inline(orders))
+    kept = ["key", "n", "alone", *(f"sketch_{k}" for k in range(SKETCH_WORDS))]
+    return shared.withColumn("left", left).filter("left > 0").select(*kept, F.inline(orders))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -197,30 +207,38 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").filter(100 * both >= PERCENT * union).select("a", "b")
 
 
-def _alike_in_size(n: str, m: str) -> Column:
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+def can_link(one: str, other: str) -> Column:
+    """Whether two sets may be alike, from their sizes, lone tokens and sketches alone.
+
+    Lone tokens, and classes of common ones whose parity differs, stand for tokens that one set lacks.
+    Alike sets lack at most ``(1 - t) / (1 + t)`` of the sum of their sizes from each other.
+    """
+    differ = F.col(f"{one}.alone") + F.col(f"{other}.alone")
+    for k in range(SKETCH_WORDS):
+        differ = differ + F.bit_count(F.col(f"{one}.sketch_{k}").bitwiseXOR(F.col(f"{other}.sketch_{k}")))
+    return differ * (100 + PERCENT) <= (F.col(f"{one}.n") + F.col(f"{other}.n")) * (100 - PERCENT)
 
 
 def first_links(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between a set and the smallest key that has one of its rarest tokens."""
-    heads = prefixes.groupBy("ordering", "token").agg(F.min(F.struct("key", "n")).alias("head"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    pairs = prefixes.join(heads, ["ordering", "token"]).filter(F.col("key") != F.col("head.key")).filter(_alike_in_size("n", "head.n"))
-    return linked(pairs.select(F.col("head.key").alias("a"), F.col("key").alias("b")).distinct(), sets)
+    """Links between a set and the one with fewest lone tokens that shares one of its rarest tokens."""
+    fields = [c for c in prefixes.columns if c not in ("ordering", "token", "alone", "key")]
+    heads = prefixes.groupBy("ordering", "token").agg(F.min(F.struct("alone", "key", *fields)).alias("head"), F.count(F.lit(1)).alias("members"))
+    heads = heads.filter("members > 1").select("ordering", "token", "head.*").alias("a")
+    same = (F.col("a.ordering") == F.col("b.ordering")) & (F.col("a.token") == F.col("b.token"))
+    pairs = prefixes.alias("b").join(heads, same & (F.col("a.key") != F.col("b.key")) & can_link("a", "b"))
+    return linked(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), sets)
 
 
 def links_across(prefixes: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between sets of different components that share a prefix token in every order."""
     placed = prefixes.join(components.select(F.col("node").alias("key"), "component"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     group = ["ordering", "token"]
-    mixed = placed.groupBy(*group, "component").agg(F.count(F.lit(1)).alias("members"))
-    several = mixed.groupBy(*group).agg(F.count(F.lit(1)).alias("components")).filter("components > 1").select(*group)
-    others = mixed.join(several, group).select(*group, F.col("component").alias("other"))
-    # A set meets each other component of its token once, then that component's members.
-    facing = placed.join(others, group).filter("component < other").select(*group, F.col("key").alias("a"), F.col("n").alias("a_n"), "other")
-    members = placed.select(*group, F.col("component").alias("other"), F.col("key").alias("b"), F.col("n").alias("b_n"))
-    pairs = facing.join(members, [*group, "other"]).filter(_alike_in_size("a_n", "b_n"))
-    agreed = pairs.groupBy("a", "b").agg(F.bit_or(F.col("ordering") + 1).alias("orders")).filter("orders = 3")
-    return linked(agreed.select("a", "b"), sets)
+    several = placed.groupBy(*group).agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select(*group)
+    open_sets = placed.join(several, group)
+    same = (F.col("a.ordering") == F.col("b.ordering")) & (F.col("a.token") == F.col("b.token"))
+    pairs = open_sets.alias("a").join(open_sets.alias("b"), same & (F.col("a.component") < F.col("b.component")) & can_link("a", "b"))
+    agreed = pairs.groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b")).agg(F.bit_or(F.col("a.ordering") + 1).alias("orders"))
+    return linked(agreed.filter("orders = 3").select("a", "b"), sets)
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,7 +251,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     described = spark.read.parquet(f"{folder}/documents")
     heads = described.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("key").alias("head"), F.first("n_shingles").alias("n"))
     tokens = described.agg(F.sum("n_shingles")).first()[0] or 0
-    hits = shared_prefix_tokens(documents, max(16, tokens // (4 * BUCKET_TOKENS)))
+    hits = shared_prefix_tokens(documents, max(LEAST_BUCKETS, tokens // (4 * BUCKET_TOKENS)))
     chosen = heads.join(hits, "set_key").filter(F.col("hits") >= 1 + F.floor(F.col("n") / 20)).select(F.col("head").alias("key"))
     token_table(documents.join(chosen, "key", "left_semi")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")

@@ -28,7 +28,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _U(0x9E3779B97F4A7C15))
 _STEP = 0xD1342543DE82EF95
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -36,7 +36,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base modulo 2**64, and of its inverse."""
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
+        size = (n + 0xFFFFF) & ~0xFFFFF
         for k, base in enumerate((_STEP, pow(_STEP, -1, 1 << 64))):
             values = np.full(size, base, np.uint64)
             values[0] = 1
@@ -79,7 +79,7 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, skip: np.ndarray | None
         end = max(k + 1, int(np.searchsorted(limits, limits[k] + SLICE_BYTES, side="right")) - 1)
         at, to = int(limits[k]), int(limits[end])
         up, down = powers(to - at)
-        values = _BYTE_VALUE[data[at:to]]
+        values = BYTE_VALUE[data[at:to]]
         if skip is not None:
             values[skip[at:to]] = 0
         values *= up
@@ -117,9 +117,10 @@ def rolling(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def covered(starts: np.ndarray, width: int | np.ndarray, size: int) -> np.ndarray:
-    """Marks the positions below ``size`` that lie in a run of ``width`` from one of ``starts``."""
-    steps = np.zeros(size + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, np.minimum(starts + width, size), -1)
-    return np.cumsum(steps[:-1]) > 0
+def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Marks the positions below ``size`` that lie in a run of ``width`` from one of the distinct ``starts``."""
+    steps = np.zeros(size, np.int32)
+    steps[starts] = 1
+    ends = starts + width
+    steps[ends[ends < size]] -= 1
+    return np.cumsum(steps) > 0
