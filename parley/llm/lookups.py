@@ -86,8 +86,12 @@ class Lookups:
         both = self.parts.groupBy("part").cogroup(self.answers.groupBy("part"))
         return both.applyInArrow(lambda part, stored: work(part, replay(part, stored)), schema)
 
-    def ask(self, question: Ask, answer: Answer, kind: type = np.uint8, extras: tuple[type, ...] = ()) -> None:
-        """Adds a question.  ``kind`` is the type of an answer, ``extras`` those of the further arrays."""
+    def ask(self, question: Ask, answer: Answer, kind: type = np.uint8, extras: tuple[type, ...] = (), key_kind: type = np.uint64) -> None:
+        """Adds a question.  ``kind`` is the type of an answer, ``extras`` those of the further arrays.
+
+        A question that only narrows a later one may send the lower half of its keys (``key_kind`` uint32): the
+        bucket has used the upper half, and the few keys taken for each other do no harm.
+        """
         level, buckets = len(self.asked), self.count
         names = ["keys", *(f"extra_{k}" for k in range(len(extras)))]
 
@@ -95,7 +99,7 @@ class Lookups:
             keys, further = question(part, answers)
             order, limits = _order(keys, buckets)
             some = np.flatnonzero(np.diff(limits))
-            columns = [[values[order[limits[b] : limits[b + 1]]].tobytes() for b in some] for values in (keys, *further)]
+            columns = [[values[order[limits[b] : limits[b + 1]]].tobytes() for b in some] for values in (keys.astype(key_kind), *further)]
             number = part.column("part")[0].as_py() if part.num_rows else 0
             return pa.table(
                 {"bucket": pa.array(some, pa.int32()), "part": pa.array([number] * len(some), pa.int32())}
@@ -104,7 +108,7 @@ class Lookups:
 
         def settle(sent: pa.Table) -> pa.Table:
             keys, *further = (
-                [np.frombuffer(data, t) for data in sent.column(name).to_pylist()] for name, t in zip(names, (np.uint64, *extras))
+                [np.frombuffer(data, t) for data in sent.column(name).to_pylist()] for name, t in zip(names, (key_kind, *extras))
             )
             sizes = [len(k) for k in keys]
             sender = np.repeat(np.arange(len(keys)), sizes)

@@ -126,7 +126,7 @@ def _without_repeats(part: pa.Table, answers: list[np.ndarray]) -> pa.Table:
 
 def _lookups(documents: DataFrame, key: str, text: str) -> Lookups:
     lookups = Lookups(documents, key, text)
-    lookups.ask(_anchor_question, _anchor_answer, np.uint8, (np.uint8,))
+    lookups.ask(_anchor_question, _anchor_answer, np.uint8, (np.uint8,), key_kind=np.uint32)
     lookups.ask(_passage_question, _least_key, np.int64, (np.int64,))
     return lookups
 

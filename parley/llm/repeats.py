@@ -173,7 +173,7 @@ def _cut(part: pa.Table, answers: list[np.ndarray], digest: bool) -> pa.Table:
 
 def _lookups(documents: DataFrame, key: str, text: str) -> Lookups:
     lookups = Lookups(documents, key, text)
-    lookups.ask(_phrase_question, _phrase_answer, np.uint8, (np.uint64, np.uint8))
+    lookups.ask(_phrase_question, _phrase_answer, np.uint8, (np.uint64, np.uint8), key_kind=np.uint32)
     lookups.ask(_place_question, _place_answer, np.uint8, (np.uint8,))
     return lookups
 
