@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Shape of a readable send time; the cast below then rejects impossible values
 # (February 30th, hour 24, second 60, an offset beyond 18 hours).
-SENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+SENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 SECONDS_PER_DAY = 86400
 

@@ -147,14 +147,13 @@ def conversation_metrics(
     return metrics_from_rollup(sender_rollup(messages, sides, by), by)
 
 
-def merge_rollups(a: DataFrame, b: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Merge two sender rollups (say, the stored one and a new batch's) into one.
+def merge_rollups(rollups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Merge the sender rollups of any slices of the log (say, of micro-batches) into one.
 
     Every partial is a minimum, maximum or sum, so merging is associative and a
     rollup built batch by batch equals one built over all messages.
     """
-    both = a.unionByName(b)
-    return both.groupBy(*by, ORDER_ID, FROM_ID).agg(
+    return rollups.groupBy(*by, ORDER_ID, FROM_ID).agg(
         F.min("first_key").alias("first_key"),
         F.min("last_key").alias("last_key"),
         *[F.sum(c).alias(c) for c in ("rows", "courier_rows", "customer_rows", "flags")],

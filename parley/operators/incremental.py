@@ -3,8 +3,8 @@
 A monthly drop only holds the messages that arrived that month, so a chat that
 crosses a month end is split across drops.  Keeping, per conversation, partial
 aggregates that merge associatively (minima, maxima, sums, and the latest-message
-key) lets each drop be folded into a stored table, and the table after all drops
-equals one computation over the whole log.
+key) lets each drop be stored by itself.  The merged table over all drops equals one
+computation over the whole log.
 """
 
 from __future__ import annotations
@@ -17,18 +17,6 @@ from parley.functions.sides import is_courier, is_customer
 from parley.functions.times import month_label
 from parley.operators.conversations import _latest_key, keyed_messages
 
-STATE_COLUMNS = (
-    "order_id",
-    "first_courier_message",
-    "first_customer_message",
-    "num_messages_courier",
-    "num_messages_customer",
-    "conversation_started_at",
-    "last_message_time",
-    "last_key",
-    "last_drop",
-)
-
 
 def drop_partials(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:
     """Per-conversation partial state of some messages (one drop, or any slice)."""
@@ -50,10 +38,9 @@ def drop_partials(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFram
     )
 
 
-def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
-    """Fold new partials into the state: an upsert keyed by ``order_id``."""
-    both = state.select(*STATE_COLUMNS).unionByName(partials.select(*STATE_COLUMNS))
-    return both.groupBy("order_id").agg(
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """One state per conversation from the partial states of any drops, in any order."""
+    return partials.groupBy("order_id").agg(
         F.min("first_courier_message").alias("first_courier_message"),
         F.min("first_customer_message").alias("first_customer_message"),
         F.sum("num_messages_courier").alias("num_messages_courier"),

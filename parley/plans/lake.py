@@ -7,6 +7,8 @@ run dates are not invented: they are taken from the data (the busiest drop).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,23 +133,20 @@ def load_published_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir)
 
 
-def _batch_lake(spark: SparkSession, tables_dir: str, drops: int) -> tuple[str, list[str]]:
-    """A lake holding the monthly runs of the ``drops`` busiest feed drops."""
+#: Monthly runs of a lake built at once; runs of different dates share no dataset.
+CONCURRENT_RUNS = 4
+
+
+def _batch_lake(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
+    """A lake holding the monthly run of every feed drop, and the drops, busiest first."""
     lines = read_feed_lines(spark, tables_dir)
     month = F.regexp_extract(F.col("fileName"), r"^drop=([0-9]{4}-[0-9]{2})/", 1)
-    chosen = [
-        r["m"]
-        for r in lines.groupBy(month.alias("m"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("m") != "")
-        .orderBy(F.col("n").desc(), F.col("m"))
-        .limit(drops)
-        .collect()
-    ]
+    by_month = lines.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n")).where(F.col("m") != "")
+    drops = [r["m"] for r in by_month.orderBy(F.col("n").desc(), F.col("m")).collect()]
     root = work_root(spark, "lake")
-    for d in chosen:
-        batch.run_batch(spark, lines, root, run_date_of(d), d, enforce_gate=False)
-    return root, chosen
+    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+        list(pool.map(lambda d: batch.run_batch(spark, lines, root, run_date_of(d), d, enforce_gate=False), drops))
+    return root, drops
 
 
 def monthly_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,12 +173,12 @@ def resume_monthly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, _ = _batch_lake(spark, tables_dir, drops=2)
+    root, _ = _batch_lake(spark, tables_dir)
     return lake.inventory(spark, root)
 
 
 def update_lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root, chosen = _batch_lake(spark, tables_dir, drops=2)
+    root, chosen = _batch_lake(spark, tables_dir)
     if not chosen:
         return lake.inventory(spark, root)
     return lake.update_inventory(spark, root, run_date_of(chosen[0]))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley import schemas
 from parley.plans.common import work_root
-from parley.sources.tables import MESSAGES_TABLE, read_orders
+from parley.sources import lake
+from parley.sources.tables import MESSAGES_TABLE, read_orders, table_path
 from parley.streaming import jobs
 
 
@@ -23,6 +24,10 @@ def _run(queries) -> None:
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table as a stream, whether it is one file or a folder of many."""
+    path = table_path(tables_dir, MESSAGES_TABLE)
+    if lake.is_folder(spark, path):
+        return jobs.message_stream(spark, path)
     return jobs.message_stream(spark, tables_dir, file_glob=f"{MESSAGES_TABLE}.parquet")
 
 
@@ -36,8 +41,8 @@ def stream_enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_counts_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "stream-months")
-    _run(jobs.start_monthly_counts(_stream(spark, tables_dir), f"{root}/on_time", f"{root}/late", f"{root}/checkpoint"))
-    return jobs.monthly_counts_result(spark, f"{root}/on_time", f"{root}/late")
+    _run(jobs.start_monthly_counts(_stream(spark, tables_dir), f"{root}/closed", f"{root}/arrived", f"{root}/checkpoint"))
+    return jobs.monthly_counts_result(spark, f"{root}/closed", f"{root}/arrived")
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,13 +53,11 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "stream-summary")
-    orders = read_orders(spark, tables_dir)
-    _run(jobs.start_conversation_summary(_stream(spark, tables_dir), orders, f"{root}/state", f"{root}/checkpoint"))
-    return jobs.summary_result(spark, f"{root}/state")
+    _run(jobs.start_conversation_summary(_stream(spark, tables_dir), f"{root}/state", f"{root}/checkpoint"))
+    return jobs.summary_result(spark, f"{root}/state", read_orders(spark, tables_dir))
 
 
 def stream_unanswered_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "stream-alerts")
     _run(jobs.start_unanswered_alerts(_stream(spark, tables_dir), f"{root}/state", f"{root}/checkpoint"))
-    jobs.flush_alerts(spark, f"{root}/state")
     return jobs.alerts_result(spark, f"{root}/state")

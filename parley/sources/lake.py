@@ -71,6 +71,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as Spark's file listings report it."""
     fs, p = _fs(spark, path)
@@ -210,18 +215,12 @@ def inventory_path(lake: str) -> str:
 def update_inventory(spark: SparkSession, lake: str, run_date: str) -> DataFrame:
     """Refresh the stored inventory for one run date; rows of other dates stay as stored.
 
-    Only ``<lake>/<run_date>`` is listed, and the write replaces just that
-    ``run_date`` partition of the stored table (dynamic partition overwrite, set on
-    the writer, not the session).  Returns the whole stored inventory.
+    Only ``<lake>/<run_date>`` is listed, and the write replaces just that date's own
+    folder of the stored table, also when the run has no data files left.  Returns the
+    whole stored inventory.
     """
     rows = inventory(spark, lake, run_date).where(F.col("run_date") == F.lit(run_date))
     path = inventory_path(lake)
-    (
-        rows.repartition(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    rows.drop("run_date").write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
     stored = spark.read.schema(schemas.INVENTORY).parquet(path)
     return stored.select(*[f.name for f in schemas.INVENTORY.fields])

@@ -7,12 +7,9 @@ arrived, checkpoint, and stop, which is how a scheduled incremental job runs; pa
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from parley import schemas
 from parley.config import INGESTED_AT, MESSAGE_ID, MONTH, ORDER_ID, SENT_SECONDS, YEAR
@@ -20,10 +17,10 @@ from parley.functions.times import TIMED_MESSAGES_SQL, utc_month, utc_year
 from parley.operators import conversations as conv
 from parley.operators.conversations import with_sent_seconds
 from parley.operators.enrich import dedup_messages, enrich_messages
-from parley.sources import keyed_table
 from parley.streaming import state
 
 _DEFAULT_TRIGGER = {"availableNow": True}
+MESSAGE_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.MESSAGES.fields)
 
 
 def message_stream(
@@ -58,36 +55,36 @@ def start_enrich(stream: DataFrame, sink: str, checkpoint: str, trigger=None) ->
 
 
 def start_monthly_counts(
-    stream: DataFrame, on_time_sink: str, late_sink: str, checkpoint: str, lateness_months: int = 1, trigger=None
+    stream: DataFrame, closed_sink: str, arrived_sink: str, checkpoint: str, lateness_months: int = 1, trigger=None
 ) -> list[StreamingQuery]:
     """Count messages per UTC send month, closing each month ``lateness_months`` after it ends.
 
     A message of month M is on time when it arrives before the first instant of
-    month M + 1 + ``lateness_months``.  On-time messages feed a session window over
-    arrival time whose gap ends exactly at that deadline, so every message of a month
-    joins one session and the watermark on arrival time emits the month once, when
-    the deadline passes.  Messages arriving later go to a second sink, as late rows.
+    month M + 1 + ``lateness_months``.  On-time messages feed a session window over the
+    day of arrival whose gap ends exactly at that deadline, so every message of a month
+    joins one session and the watermark emits the month once, when the deadline passes.
+    Deadlines fall on day boundaries, so whole days decide the same, and rows of a day
+    combine before they are shuffled.  A second query keeps each micro-batch's counts, on
+    time and late, for the late rows and for months still open.
     Unreadable send times belong to no month.
     """
     t = F.col(SENT_SECONDS)
+
+    def with_deadline(rows: DataFrame) -> DataFrame:
+        month_start = F.make_date(utc_year(t), utc_month(t), F.lit(1))
+        deadline = F.unix_date(F.add_months(month_start, 1 + lateness_months)).cast("long") * 86400
+        return rows.where(t.isNotNull()).select(
+            utc_year(t).alias(YEAR), utc_month(t).alias(MONTH), "arrival", (deadline - F.unix_seconds("arrival")).alias("_gap_seconds")
+        )
+
+    day = F.timestamp_seconds(F.floor(F.unix_seconds(arrival_instant()) / 86400) * 86400)
+    days = with_sent_seconds(stream).withColumn("arrival", day)
     # The watermark follows the arrival clock of every row, before any filter, so a
     # month closes when anything -- even a late or unreadable row -- arrives after
     # its deadline.
-    clocked = with_sent_seconds(stream).withColumn("arrival", arrival_instant()).withWatermark(
-        "arrival", "0 seconds"
-    )
-    timed = clocked.where(t.isNotNull())
-    month_start = F.make_date(utc_year(t), utc_month(t), F.lit(1))
-    deadline = F.add_months(month_start, 1 + lateness_months)
-    deadline_seconds = F.unix_date(deadline).cast("long") * 86400
-    rows = timed.select(
-        utc_year(t).alias(YEAR),
-        utc_month(t).alias(MONTH),
-        "arrival",
-        (deadline_seconds - F.unix_micros(F.col("arrival")) / 1_000_000).alias("_gap_seconds"),
-    )
-    on_time = (
-        rows.where(F.col("_gap_seconds") > 0)
+    closed = (
+        with_deadline(days.withWatermark("arrival", "0 seconds"))
+        .where(F.col("_gap_seconds") > 0)
         .groupBy(
             F.session_window("arrival", F.expr("make_interval(0, 0, 0, 0, 0, 0, _gap_seconds)")),
             F.col(YEAR),
@@ -96,41 +93,38 @@ def start_monthly_counts(
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(YEAR, MONTH, "messages")
     )
-    late = rows.where(F.col("_gap_seconds") <= 0).select(YEAR, MONTH)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        on_time = F.col("_gap_seconds") > 0
+        counts = with_deadline(batch).groupBy(YEAR, MONTH).agg(F.count_if(on_time).alias("messages"), F.count_if(~on_time).alias("late_rows"))
+        state.write_batch(counts, arrived_sink, batch_id)
+
     trig = trigger or _DEFAULT_TRIGGER
     q1 = (
-        on_time.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/on_time")
+        closed.writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/closed")
         .outputMode("append")
         .trigger(**trig)
-        .start(on_time_sink)
+        .start(closed_sink)
     )
     q2 = (
-        late.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late")
-        .outputMode("append")
+        days.writeStream.foreachBatch(count_batch)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/arrived")
         .trigger(**trig)
-        .start(late_sink)
+        .start()
     )
     return [q1, q2]
 
 
-def monthly_counts_result(spark, on_time_sink: str, late_sink: str) -> DataFrame:
-    """One row per month with any message: on-time messages and late rows."""
-    on_time = spark.read.schema("year int, month int, messages bigint").parquet(on_time_sink)
-    late = (
-        spark.read.schema("year int, month int")
-        .parquet(late_sink)
-        .groupBy(YEAR, MONTH)
-        .agg(F.count(F.lit(1)).alias("late_rows"))
-    )
-    counted = on_time.groupBy(YEAR, MONTH).agg(F.sum("messages").alias("messages"))
-    return counted.join(late, [YEAR, MONTH], "full_outer").select(
-        YEAR,
-        MONTH,
-        F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
-    )
+def monthly_counts_result(spark, closed_sink: str, arrived_sink: str) -> DataFrame:
+    """One row per month with any message: on-time messages and late rows.
+
+    Closed months come from the stream's one row for each, open ones from the counts so far.
+    """
+    closed = spark.read.schema("year int, month int, messages bigint").parquet(closed_sink).withColumnRenamed("messages", "closed")
+    arrived = state.read_batches(spark, arrived_sink, "year int, month int, messages bigint, late_rows bigint")
+    counted = arrived.groupBy(YEAR, MONTH).agg(F.sum("messages").alias("messages"), F.sum("late_rows").alias("late_rows"))
+    return counted.join(closed, [YEAR, MONTH], "left").select(YEAR, MONTH, F.coalesce("closed", "messages").alias("messages"), "late_rows")
 
 
 def start_dedup(stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -147,12 +141,11 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, trigger=None) ->
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = dedup_messages(batch)
-        seen = state.read_batches(spark, sink, schemas.MESSAGES, before=batch_id)
-        if seen is not None:
-            bounds = batch.agg(F.min(MESSAGE_ID).alias("lo"), F.max(MESSAGE_ID).alias("hi")).first()
-            if bounds["lo"] is not None:
-                in_range = seen.where(F.col(MESSAGE_ID).between(bounds["lo"], bounds["hi"]))
-                firsts = firsts.join(in_range.select(MESSAGE_ID), MESSAGE_ID, "left_anti")
+        seen = state.read_batches(spark, sink, MESSAGE_COLUMNS, before=batch_id)
+        bounds = batch.agg(F.min(MESSAGE_ID).alias("lo"), F.max(MESSAGE_ID).alias("hi")).first()
+        if bounds["lo"] is not None:
+            in_range = seen.where(F.col(MESSAGE_ID).between(bounds["lo"], bounds["hi"]))
+            firsts = firsts.join(in_range.select(MESSAGE_ID), MESSAGE_ID, "left_anti")
         state.write_batch(firsts.sortWithinPartitions(MESSAGE_ID), sink, batch_id)
 
     return (
@@ -164,10 +157,7 @@ def start_dedup(stream: DataFrame, sink: str, checkpoint: str, trigger=None) ->
 
 
 def dedup_result(spark, sink: str) -> DataFrame:
-    rows = state.read_batches(spark, sink, schemas.MESSAGES)
-    if rows is None:
-        return spark.createDataFrame([], schemas.MESSAGES)
-    return rows.select(*schemas.MESSAGES.fieldNames())
+    return state.read_batches(spark, sink, MESSAGE_COLUMNS)
 
 
 ROLLUP_SCHEMA = (
@@ -175,59 +165,21 @@ ROLLUP_SCHEMA = (
     "first_key struct<has_t: boolean, t: bigint, id: bigint, at: timestamp_ntz>, "
     "last_key struct<no_t: boolean, rev_t: bigint, rev_id: bigint, at: timestamp_ntz, stage: string>, "
     "rows bigint, courier_rows bigint, customer_rows bigint, flags bigint, "
-    "first_courier bigint, first_customer bigint, t_min bigint, t_max bigint, max_stage string, "
-    "last_batch string"
+    "first_courier bigint, first_customer bigint, t_min bigint, t_max bigint, max_stage string"
 )
-STORED_SUMMARY_SCHEMA = StructType(schemas.SUMMARY.fields + [StructField("last_batch", StringType())])
-OPENERS_SCHEMA = "order_id bigint, first_message_by string, batch bigint"
-
+OPENERS_SCHEMA = "order_id bigint, first_message_by string"
 
-def _batch_version(batch_id: int) -> str:
-    # Zero-padded, so versions sort in batch order.
-    return f"{batch_id:012d}"
 
+def start_conversation_summary(stream: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep what the conversation summary needs current as messages arrive, late ones included.
 
-def start_conversation_summary(
-    stream: DataFrame, orders: DataFrame, root: str, checkpoint: str, trigger=None
-) -> StreamingQuery:
-    """Keep the conversation summary current as messages arrive, late ones included.
-
-    State is the per-(conversation, sender) rollup, whose partials merge
-    associatively, plus the opener rows.  Both the rollup and the published summary
-    are key-updated tables (``parley.sources.keyed_table``) partitioned by the batch
-    that last changed a conversation, so a micro-batch reads and rewrites only the
-    partitions holding the conversations it touches: it merges its rollup into
-    theirs, appends its opener rows, and replaces their summary rows.
+    Each micro-batch stores its own per-(conversation, sender) rollup and opener rows.  A
+    batch costs the same however long the history is; ``summary_result`` merges them.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = _batch_version(batch_id)
-        partial = conv.sender_rollup(batch)
-        touched = partial.select(ORDER_ID).distinct()
-        old, affected = keyed_table.rows_for_keys(
-            spark, f"{root}/rollup", ROLLUP_SCHEMA, touched, "last_batch", before=version
-        )
-        merged = conv.merge_rollups(old.drop("last_batch"), partial).withColumn("last_batch", F.lit(version))
-        keyed_table.replace_keys(
-            spark, f"{root}/rollup", version, merged, [ORDER_ID], "last_batch", ROLLUP_SCHEMA,
-            keys=touched, affected=affected,
-        )
+        state.write_batch(conv.sender_rollup(batch), f"{root}/rollup", batch_id)
         state.write_batch(conv.opener_rows(batch), f"{root}/openers", batch_id)
-        touched_ids = touched.withColumnRenamed(ORDER_ID, "order_id")
-        openers = (
-            state.read_batches(spark, f"{root}/openers", OPENERS_SCHEMA)
-            .where(F.col("batch") <= batch_id)
-            .drop("batch")
-            .join(touched_ids, "order_id", "left_semi")
-        )
-        current = keyed_table.read(spark, f"{root}/rollup", ROLLUP_SCHEMA).join(touched, ORDER_ID, "left_semi")
-        metrics = conv.metrics_from_rollup(current.drop("last_batch"))
-        rows = conv.summary_from_parts(metrics, openers, orders).withColumn("last_batch", F.lit(version))
-        keyed_table.replace_keys(
-            spark, f"{root}/summary", version, rows, ["order_id"], "last_batch", STORED_SUMMARY_SCHEMA,
-            keys=touched_ids,
-        )
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -237,40 +189,18 @@ def start_conversation_summary(
     )
 
 
-def summary_result(spark, root: str) -> DataFrame:
-    return keyed_table.read(spark, f"{root}/summary", STORED_SUMMARY_SCHEMA).select(*schemas.SUMMARY_COLUMNS)
+def summary_result(spark, root: str, orders: DataFrame) -> DataFrame:
+    """The conversation summary over everything that has arrived."""
+    rollup = conv.merge_rollups(state.read_batches(spark, f"{root}/rollup", ROLLUP_SCHEMA))
+    openers = state.read_batches(spark, f"{root}/openers", OPENERS_SCHEMA)
+    return conv.summary_from_parts(conv.metrics_from_rollup(rollup), openers, orders).select(*schemas.SUMMARY_COLUMNS)
 
 
 REPLY_WINDOW_SECONDS = 1800
-# How long after a conversation's first message its alert waits for late messages.
-DEFAULT_ALERT_LATENESS_SECONDS = 183 * 86400
-
-
-def _alert_decisions(firsts: DataFrame, clock_seconds, window: int, lateness: int) -> DataFrame:
-    """Conversations whose alert decision is final by ``clock_seconds`` (None: all)."""
-    opener = F.first(F.struct(F.col("fromId").alias("from_id"), F.col("first.t").alias("t"))).over(
-        Window.partitionBy(ORDER_ID).orderBy("first", "fromId")
-    )
-    ranked = firsts.withColumn("opener", opener)
-    answered_in_time = (
-        F.col("fromId").isNotNull()
-        & F.col("opener.from_id").isNotNull()
-        & (F.col("fromId") != F.col("opener.from_id"))
-        & (F.col("first.t") <= F.col("opener.t") + window)
-    )
-    decided = ranked.groupBy(ORDER_ID).agg(
-        F.min("opener.t").alias("first_message_at"),
-        F.min("opener.from_id").alias("opener_from_id"),
-        F.max(F.when(answered_in_time, 1).otherwise(0)).alias("_answered"),
-    )
-    if clock_seconds is not None:
-        decided = decided.where(F.col("first_message_at") + window + lateness <= F.lit(clock_seconds))
-    return decided.where(F.col("_answered") == 0).select(
-        F.col(ORDER_ID).alias("order_id"), "first_message_at", "opener_from_id"
-    )
 
 
 def _alert_firsts(batch: DataFrame) -> DataFrame:
+    """Each sender's first message of each conversation."""
     t = F.col(SENT_SECONDS)
     return (
         with_sent_seconds(batch)
@@ -280,79 +210,19 @@ def _alert_firsts(batch: DataFrame) -> DataFrame:
     )
 
 
-def _merge_firsts(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy(ORDER_ID, "fromId").agg(F.min("first").alias("first"))
-
-
-FIRSTS_SCHEMA = "orderId bigint, fromId bigint, first struct<t: bigint, id: bigint>, opener_month string"
-ALERT_SCHEMA = "order_id bigint, first_message_at bigint, opener_from_id bigint"
+FIRSTS_SCHEMA = "orderId bigint, fromId bigint, first struct<t: bigint, id: bigint>"
 
 
-def _month_of(seconds) -> str:
-    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).strftime("%Y-%m")
-
-
-def _with_opener_month(firsts: DataFrame) -> DataFrame:
-    """Tag each sender row with the UTC month of its conversation's first message."""
-    opener_t = F.min(F.col("first.t")).over(Window.partitionBy(ORDER_ID))
-    return firsts.withColumn(
-        "opener_month", F.format_string("%04d-%02d", utc_year(opener_t), utc_month(opener_t))
-    )
-
+def start_unanswered_alerts(stream: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep what the alerts on unanswered conversations need current as messages arrive.
 
-def start_unanswered_alerts(
-    stream: DataFrame,
-    root: str,
-    checkpoint: str,
-    window: int = REPLY_WINDOW_SECONDS,
-    lateness: int = DEFAULT_ALERT_LATENESS_SECONDS,
-    trigger=None,
-) -> StreamingQuery:
-    """Alert once per conversation that got no reply within ``window`` seconds.
-
-    The opener is the earliest message by time, then id, whichever order messages
-    arrive in; so a conversation is decided only when the arrival clock (the latest
-    ``ingestedAt`` seen) is ``lateness`` past its reply window.  State is each
-    sender's first message per conversation, in a key-updated table partitioned by
-    the month of the conversation's first message: a micro-batch rewrites only the
-    partitions of the conversations it touches, and decides only the months whose
-    deadline the clock has just passed plus the conversations it touched.  Alerts
-    are appended per batch, never twice; ``flush_alerts`` decides the rest at the end
-    of the input.
+    Each micro-batch stores each sender's first message per conversation.  A reply may
+    arrive months late, so alerts are a view of the current state (``alerts_result``): a
+    late reply removes its conversation's alert, and no alert appears twice.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = _batch_version(batch_id)
-        partial = _alert_firsts(batch)
-        touched = partial.select(ORDER_ID).distinct()
-        old, affected = keyed_table.rows_for_keys(
-            spark, f"{root}/firsts", FIRSTS_SCHEMA, touched, "opener_month", before=version
-        )
-        merged = _with_opener_month(_merge_firsts(old.drop("opener_month"), partial))
-        keyed_table.replace_keys(
-            spark, f"{root}/firsts", version, merged, [ORDER_ID], "opener_month", FIRSTS_SCHEMA,
-            keys=touched, affected=affected,
-        )
-        clocks = state.read_version(spark, f"{root}/clock", before=batch_id)
-        previous = None if clocks is None else clocks.first()["clock"]
-        batch_clock = batch.agg(F.max(F.unix_seconds(arrival_instant())).alias("clock"))
-        clock_df = batch_clock if clocks is None else clocks.unionByName(batch_clock).agg(F.max("clock").alias("clock"))
-        clock_path = state.write_version(clock_df, f"{root}/clock", batch_id)
-        clock = spark.read.parquet(clock_path).first()["clock"]
-        if clock is None:
-            return
-        newest = _month_of(clock - window - lateness)
-        oldest = None if previous is None else _month_of(previous - window - lateness)
-        touched_months = set(
-            r["opener_month"] for r in merged.select("opener_month").distinct().collect()
-        )
-
-        def due(month: str) -> bool:
-            return month in touched_months or (month <= newest and (oldest is None or month >= oldest))
-
-        candidates, _ = keyed_table.read_parts(spark, f"{root}/firsts", FIRSTS_SCHEMA, due)
-        _emit(spark, _alert_decisions(candidates.drop("opener_month"), clock, window, lateness), root, batch_id)
+        state.write_batch(_alert_firsts(batch), f"{root}/firsts", batch_id)
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -362,28 +232,28 @@ def start_unanswered_alerts(
     )
 
 
-def _emit(spark, decided: DataFrame, root: str, batch_id: int) -> None:
-    sent = state.read_batches(spark, f"{root}/alerts", ALERT_SCHEMA + ", batch bigint", before=batch_id)
-    if sent is not None:
-        decided = decided.join(sent.select("order_id"), "order_id", "left_anti")
-    state.write_batch(decided, f"{root}/alerts", batch_id)
-
-
-# Batch id used for the end-of-input decision, above any micro-batch id.
-FLUSH_BATCH_ID = 2**62
+def alerts_result(spark, root: str, window: int = REPLY_WINDOW_SECONDS) -> DataFrame:
+    """Conversations without a reply within ``window`` seconds, by all messages so far.
 
-
-def flush_alerts(spark, root: str, window: int = REPLY_WINDOW_SECONDS) -> None:
-    """At the end of the input, decide every conversation not yet decided."""
-    current = keyed_table.read(spark, f"{root}/firsts", FIRSTS_SCHEMA).drop("opener_month")
-    _emit(spark, _alert_decisions(current, None, window, 0), root, FLUSH_BATCH_ID)
-
-
-def alerts_result(spark, root: str) -> DataFrame:
-    rows = state.read_batches(spark, f"{root}/alerts", ALERT_SCHEMA + ", batch bigint")
-    if rows is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return rows.select("order_id", "first_message_at", "opener_from_id")
+    The opener is the earliest message by time, then id, whichever order messages arrived in.
+    """
+    stored = state.read_batches(spark, f"{root}/firsts", FIRSTS_SCHEMA)
+    firsts = stored.groupBy(ORDER_ID, "fromId").agg(F.min("first").alias("first"))
+    opener = F.first(F.struct(F.col("fromId").alias("from_id"), F.col("first.t").alias("t"))).over(
+        Window.partitionBy(ORDER_ID).orderBy("first", "fromId")
+    )
+    answered_in_time = (
+        F.col("fromId").isNotNull()
+        & F.col("opener.from_id").isNotNull()
+        & (F.col("fromId") != F.col("opener.from_id"))
+        & (F.col("first.t") <= F.col("opener.t") + window)
+    )
+    decided = firsts.withColumn("opener", opener).groupBy(F.col(ORDER_ID).alias("order_id")).agg(
+        F.min("opener.t").alias("first_message_at"),
+        F.min("opener.from_id").alias("opener_from_id"),
+        F.max(answered_in_time).alias("answered"),
+    )
+    return decided.where(~F.col("answered")).drop("answered")
 
 
 # Reference SQL (DuckDB) for the streams' final content, over the table chat_messages.

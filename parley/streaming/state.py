@@ -1,50 +1,27 @@
-"""Tables written once per micro-batch, keyed by the batch id.
+"""Tables that grow by one folder per micro-batch, keyed by the batch id.
 
-``foreachBatch`` may run a batch again after a failure; writing each batch's output
-to its own ``batch=<id>`` folder with overwrite makes that re-run replace, not
-duplicate, its rows.  A table kept as a whole (a state) is written as version
-``v=<id>``; a batch reads the latest complete version older than itself, so a re-run
-batch starts from exactly the state it started from the first time.
+``foreachBatch`` may run a batch again after a failure.  Each batch writes to its own
+``batch=<id>`` folder with overwrite, so a re-run replaces its rows and never repeats
+them.  Batches hold partial aggregates that merge in any order; readers merge them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.sources import lake
 
 
-def _complete_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    ids = []
-    for name in lake.list_children(spark, root):
-        if name.startswith(prefix) and lake.is_complete(spark, f"{root.rstrip('/')}/{name}"):
-            ids.append(int(name[len(prefix):]))
-    return sorted(ids)
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """The rows a batch adds to an append-only table."""
+    """The rows a batch adds to the table."""
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
-    """All rows of an append-only table, or those of batches before ``before``."""
-    ids = [i for i in _complete_ids(spark, root, "batch=") if before is None or i < before]
-    if not ids:
-        return None
-    paths = [f"{root.rstrip('/')}/batch={i}" for i in ids]
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
-
-
-def write_version(df: DataFrame, root: str, batch_id: int) -> str:
-    path = f"{root.rstrip('/')}/v={batch_id}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The latest complete version of a state, or the latest one older than ``before``."""
-    ids = [i for i in _complete_ids(spark, root, "v=") if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v={ids[-1]}")
+def read_batches(spark: SparkSession, root: str, columns: str, before: int | None = None) -> DataFrame:
+    """All rows of the table, or those of batches before ``before`` (read by partition)."""
+    schema = f"{columns}, batch bigint"
+    if not lake.exists(spark, root):
+        return spark.createDataFrame([], schema).drop("batch")
+    rows = spark.read.schema(schema).parquet(root)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

@@ -71,8 +71,8 @@ def test_stream_dedup(spark, data_root, arrivals, tmp_path):
 def test_stream_summary(spark, data_root, arrivals, tmp_path):
     root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     orders = read_orders(spark, os.path.join(data_root, FOLDER))
-    _run_in_two_parts(spark, arrivals, tmp_path, lambda s: jobs.start_conversation_summary(s, orders, root, ckpt))
-    assert_same_rows(jobs.summary_result(spark, root), conv.CONVERSATION_SUMMARY_SQL, os.path.join(data_root, FOLDER))
+    _run_in_two_parts(spark, arrivals, tmp_path, lambda s: jobs.start_conversation_summary(s, root, ckpt))
+    assert_same_rows(jobs.summary_result(spark, root, orders), conv.CONVERSATION_SUMMARY_SQL, os.path.join(data_root, FOLDER))
 
 
 def test_stream_monthly_counts(spark, data_root, arrivals, tmp_path):
@@ -88,7 +88,32 @@ def test_stream_monthly_counts(spark, data_root, arrivals, tmp_path):
 def test_stream_alerts(spark, data_root, arrivals, tmp_path):
     root, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     _run_in_two_parts(spark, arrivals, tmp_path, lambda s: jobs.start_unanswered_alerts(s, root, ckpt))
-    jobs.flush_alerts(spark, root)
     out = jobs.alerts_result(spark, root)
     assert out.count() == out.select("order_id").distinct().count()
     assert_same_rows(out, jobs.UNANSWERED_ALERTS_SQL, os.path.join(data_root, FOLDER))
+
+
+def test_alert_goes_when_a_reply_arrives_months_late(spark, tmp_path):
+    # Made-up messages: an opener, and a reply sent at once that is delivered 230 days later.
+    from parley import schemas
+
+    first = "1, 7, 'Customer iOS', 1, 1, 2, 2, true, 'DELIVERING', '2024-01-01T00:00:00Z', TIMESTAMP_NTZ'2024-02-01 00:00:00'"
+    reply = "2, 7, 'Courier App', 1, 2, 1, 2, false, 'DELIVERING', '2024-01-01T00:05:00Z', TIMESTAMP_NTZ'2024-08-20 00:00:00'"
+    names = ", ".join(schemas.MESSAGES.fieldNames())
+    root, landing = str(tmp_path / "state"), str(tmp_path / "landing")
+    for row, alerts in ((first, 1), (reply, 0)):
+        spark.sql(f"SELECT * FROM VALUES ({row}) AS t({names})").to(schemas.MESSAGES).write.mode("append").parquet(landing)
+        jobs.start_unanswered_alerts(jobs.message_stream(spark, landing), root, str(tmp_path / "ckpt")).awaitTermination()
+        assert jobs.alerts_result(spark, root).count() == alerts
+
+
+@pytest.mark.parametrize("name", ["stream_enrich_messages", "stream_conversation_summary", "stream_dedup_messages", "stream_monthly_counts_with_watermark", "stream_unanswered_alerts"])
+def test_a_table_in_several_files_streams_like_one_file(spark, sf_tiny, tmp_path, name):
+    from parley.plans import streams
+
+    for table, files in (("chat_messages", 3), ("delivery_orders", 1)):
+        source = spark.read.parquet(f"{sf_tiny}/{table}.parquet")
+        source.repartitionByRange(files, source.columns[0]).write.parquet(f"{tmp_path}/{table}.parquet")
+    job = getattr(streams, name)
+    one, many = (sorted(map(repr, job(spark, folder).collect())) for folder in (sf_tiny, str(tmp_path)))
+    assert one == many and one
