@@ -110,7 +110,9 @@ def run_batch(
     """Process one monthly drop end to end and return the published summary.
 
     ``stop_after`` ends the run after the named step (to run part of a batch);
-    ``resume`` skips steps whose output is already complete.  The count gate runs
+    ``resume`` skips steps whose output is complete and newer than its input, so once a
+    step is redone all later ones are.  A run date belongs to one drop: a resumed run
+    for another drop month is refused.  The count gate runs
     after both summary sinks are written and raises ``CheckFailed`` naming both
     counts when it fails; the written datasets stay, as the run's evidence.
     ``enforce_gate=False`` records the outcome without stopping (for backfills
@@ -124,8 +126,22 @@ def run_batch(
     summary_path = lake.run_path(lake_root, run_date, lake.SUMMARY)
     csv_path = lake.run_path(lake_root, run_date, lake.SUMMARY_CSV)
 
+    drop_path = lake.run_path(lake_root, run_date, "_drop")
+    if resume and lake.is_complete(spark, drop_path):
+        held = spark.read.schema("value string").text(drop_path).first()["value"]
+        if held != drop_month:
+            raise ValueError(f"run date {run_date} holds the drop {held}, not {drop_month}")
+    else:
+        spark.createDataFrame([(drop_month,)], "value string").coalesce(1).write.mode("overwrite").text(drop_path)
+    newest_input = 0 if resume else None
+
     def done(*ps: str) -> bool:
-        return resume and all(lake.is_complete(spark, p) for p in ps)
+        """Whether the next step's outputs can stay; from the first that cannot, none can."""
+        nonlocal newest_input
+        times = [lake.completed_at(spark, p) for p in ps]
+        fresh = newest_input is not None and all(t is not None and t >= newest_input for t in times)
+        newest_input = max(times) if fresh else None
+        return fresh
 
     def stop(step: str) -> bool:
         return stop_after == step
@@ -151,8 +167,9 @@ def run_batch(
     if not done(summary_path, csv_path):
         summary = conv.conversation_summary(enriched, orders)
         lake.publish_summary(summary, lake_root, run_date)
-        if keep_intermediates:
-            write_intermediates(enriched, lake_root, run_date)
+    kept = [lake.run_path(lake_root, run_date, name) for name in (lake.OPENERS, lake.DELAYS, lake.LAST_STAGES, lake.AGGREGATIONS)]
+    if keep_intermediates and not done(*kept):
+        write_intermediates(enriched, lake_root, run_date)
     published = lake.read_summary(spark, summary_path)
     if stop("publish"):
         return published

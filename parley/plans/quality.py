@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parley import schemas
+from parley.config import MONTH, YEAR
 from parley.operators import quality
 from parley.operators.conversations import conversation_summary
 from parley.operators.enrich import enrich_messages
-from parley.plans.common import busiest_drop_month
+from parley.plans.common import busiest_drop_month, work_root
+from parley.sources import lake
 from parley.sources.tables import read_messages, read_orders
 
 
@@ -36,8 +39,11 @@ def check_messages_in_month(spark: SparkSession, tables_dir: str, drop_month: st
 
 
 def check_enrich_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares the log with the enriched dataset as stored, not with a plan over the log."""
     messages = read_messages(spark, tables_dir)
-    return quality.check_enrich_row_count(messages, enrich_messages(messages))
+    path = f"{work_root(spark, 'enriched')}/messages"
+    lake.write_parquet(enrich_messages(messages), path, (YEAR, MONTH))
+    return quality.check_enrich_row_count(messages, spark.read.schema(schemas.ENRICHED_MESSAGES).parquet(path))
 
 
 def check_summary_has_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

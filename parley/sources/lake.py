@@ -87,6 +87,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """When a dataset was last fully written (milliseconds), or None while it is not."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
+
+
 def write_parquet(
     df: DataFrame, path: str, partition_by: tuple[str, ...] = (), balance: bool = True
 ) -> None:
@@ -104,7 +110,8 @@ def write_parquet(
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    """Overwrite a JSON Lines dataset; timestamps keep their microseconds."""
+    writer = df.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

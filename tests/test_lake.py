@@ -189,3 +189,27 @@ def test_jobs_leave_the_shared_schemas_alone():
     for module in ("parley.plans.drops", "parley.streaming.jobs"):
         importlib.import_module(module)
     assert len(schemas.SUMMARY.fields) == 11
+
+
+def test_a_resumed_run_redoes_what_follows_a_redone_step(spark, data_root, scratch):
+    lines = read_feed_lines(spark, os.path.join(data_root, "odd"))
+    months = [r[0] for r in lines.selectExpr("substr(fileName, 6, 7) AS m").distinct().orderBy("m").collect()]
+    run = lambda drop, **how: batch.run_batch(spark, lines, scratch, "2024-06-01", drop, enforce_gate=False, **how)
+    rows = lambda frame: sorted(map(repr, frame.collect()))
+    first = rows(run(months[3]))
+    with pytest.raises(ValueError, match=months[3]):
+        run(months[4])
+    # Another drop forced onto the date, stopped early: the older summary must not survive the resume.
+    run(months[4], resume=False, stop_after="parse")
+    second = rows(run(months[4], keep_intermediates=True))
+    alone = rows(batch.run_batch(spark, lines, f"{scratch}/alone", "2024-06-01", months[4], enforce_gate=False))
+    assert second == alone and second != first
+    assert lake.is_complete(spark, lake.run_path(scratch, "2024-06-01", lake.AGGREGATIONS))
+
+
+def test_inventory_of_an_emptied_run_goes(spark, scratch):
+    for date in ("2024-01-01", "2024-02-01"):
+        lake.write_parquet(spark.range(3), lake.run_path(scratch, date, "numbers"))
+        lake.update_inventory(spark, scratch, date)
+    spark.range(0).write.mode("overwrite").csv(lake.run_path(scratch, "2024-01-01", "numbers"))
+    assert {r.run_date for r in lake.update_inventory(spark, scratch, "2024-01-01").collect()} == {"2024-02-01"}
