@@ -29,6 +29,8 @@ SAMPLE = 10_000
 LEXICON_STEMS = 500
 STEM_LENGTHS = range(4, 10)
 LEAST_SUPPORT = 0.02
+#: Toxic texts that must have a stem, however small the sample: fewer could share one by chance.
+LEAST_TEXTS = 5
 LEAST_WEIGHT = 1.5
 
 #: What readers take for the same letter; the last group, of invisible characters, is removed.
@@ -174,7 +176,7 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "label")
         counted = stems.groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         weight = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
         telling = (
-            counted.filter(F.col("toxic") >= max(2.0, LEAST_SUPPORT * toxic))
+            counted.filter(F.col("toxic") >= max(LEAST_TEXTS, LEAST_SUPPORT * toxic))
             .select("stem", weight.alias("weight"), (weight * F.col("toxic")).alias("evidence"))
             .filter(F.col("weight") >= LEAST_WEIGHT)
             .orderBy(F.desc("evidence"), "stem")
