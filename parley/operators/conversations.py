@@ -21,10 +21,11 @@ aggregates that Spark combines on the map side:
    partials.  The response delay is the earliest first-message time of any other
    sender minus the opener's first time, which needs only per-sender minima.
 
-The only operators that touch raw rows per conversation are the joins of a row to
-its conversation's facts (opener rows, per-message reply delays).  They go through
-``join_per_key``, which joins the rows of hot conversations to a bounded broadcast
-where they are, and sends only the other rows through a shuffle.
+The summary's rows repeat for every flagged message.  The same aggregates count the
+flags, so the log is read once, and reports add up the counts instead of repeating rows.
+
+Per-message reply delays are the one metric that joins raw rows to their conversation.
+They join by conversation and hour, which cuts a hot conversation into many small parts.
 """
 
 from __future__ import annotations
@@ -46,9 +47,14 @@ from parley.config import (
 )
 from parley.functions.sides import is_courier, is_customer, opener_label
 from parley.functions.times import TIMED_MESSAGES_SQL, sent_seconds
-from parley.operators.skew import join_per_key
+from parley.operators.sequence import span_of
 from parley.schemas import SUMMARY_COLUMNS
 
+#: Column of a counted summary: how many summary rows its row stands for.
+COPIES = "copies"
+#: Copies of one row that are written out together.
+COPIES_PER_CHUNK = 10_000
+
 
 def with_sent_seconds(messages: DataFrame) -> DataFrame:
     """Add ``messageSentTimestamp`` (epoch seconds or NULL) unless it is already there."""
@@ -109,6 +115,7 @@ def sender_rollup(
     """
     t = F.col(SENT_SECONDS)
     courier, customer = is_courier(sides), is_customer(sides)
+    flagged = F.coalesce(F.col(OPENER_FLAG), F.lit(False))
     return (
         keyed_messages(messages)
         .groupBy(*by, ORDER_ID, FROM_ID)
@@ -123,7 +130,8 @@ def sender_rollup(
             F.min(t).alias("t_min"),
             F.max(t).alias("t_max"),
             F.max(ORDER_STAGE).alias("max_stage"),
-            F.count_if(F.coalesce(F.col(OPENER_FLAG), F.lit(False))).alias("flags"),
+            F.count_if(flagged).alias("flags"),
+            F.count_if(flagged & courier).alias("courier_flags"),
         )
     )
 
@@ -137,7 +145,7 @@ def conversation_metrics(
     ``num_messages_courier``, ``num_messages_customer``, ``conversation_started_at``,
     ``last_message_time``, ``first_responsetime_delay_seconds``,
     ``last_message_order_stage``, ``max_order_stage``, ``messages``, ``flags``,
-    ``senders`` (distinct non-null senders), ``sender_id`` (the greatest of them),
+    ``courier_flags`` (flagged messages, and those from a courier), ``senders`` (distinct non-null senders), ``sender_id`` (the greatest of them),
     ``opener_from_id`` and ``opener_at`` (sender and time of the first message) and
     ``responder_id`` (sender of the earliest message by anyone but the opener).
 
@@ -156,7 +164,7 @@ def merge_rollups(rollups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return rollups.groupBy(*by, ORDER_ID, FROM_ID).agg(
         F.min("first_key").alias("first_key"),
         F.min("last_key").alias("last_key"),
-        *[F.sum(c).alias(c) for c in ("rows", "courier_rows", "customer_rows", "flags")],
+        *[F.sum(c).alias(c) for c in ("rows", "courier_rows", "customer_rows", "flags", "courier_flags")],
         *[F.min(c).alias(c) for c in ("first_courier", "first_customer", "t_min")],
         F.max("t_max").alias("t_max"),
         F.max("max_stage").alias("max_stage"),
@@ -193,6 +201,7 @@ def metrics_from_rollup(per_sender: DataFrame, by: tuple[str, ...] = ()) -> Data
             F.max("max_stage").alias("max_order_stage"),
             F.sum("rows").alias("messages"),
             F.sum("flags").alias("flags"),
+            F.sum("courier_flags").alias("courier_flags"),
             F.count(FROM_ID).alias("senders"),
             F.max(FROM_ID).alias("sender_id"),
             F.min("opener.from_id").alias("opener_from_id"),
@@ -202,29 +211,49 @@ def metrics_from_rollup(per_sender: DataFrame, by: tuple[str, ...] = ()) -> Data
     )
 
 
-def summary_from_parts(
-    metrics: DataFrame, openers: DataFrame, orders: DataFrame, by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Join per-conversation metrics to the opener rows and the orders feed (see
-    ``conversation_summary``).  ``openers`` holds ``order_id`` and ``first_message_by``."""
+def summary_from_metrics(metrics: DataFrame, orders: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The counted summary (see ``counted_summary``) of per-conversation metrics."""
     cities = orders.select(F.col(ORDER_ID).alias("order_id"), F.col("cityCode").alias("city_code"))
-    keys = [*by, "order_id"]
-    # Opener rows are many for a chat flagged over and over (a monitoring probe, say);
-    # they join the per-conversation facts without being shuffled to one task.  The
-    # metrics already count each conversation's flagged rows, which finds the hot keys.
-    counts = metrics.select(*keys, F.col("flags").alias("_n")) if "flags" in metrics.columns else None
-    return join_per_key(openers, metrics.join(cities, "order_id"), keys, counts=counts).select(
-        *by, *SUMMARY_COLUMNS
+
+    def opened(side: str, flags: Column) -> Column:
+        return F.struct(F.lit(side).alias("first_message_by"), flags.alias(COPIES))
+
+    openers = F.array(
+        opened("courier", F.col("courier_flags")), opened("customer", F.col("flags") - F.col("courier_flags"))
     )
+    return (
+        metrics.where(F.col("flags") > 0)
+        .join(cities, "order_id")
+        .select("*", F.inline(openers))
+        .where(F.col(COPIES) > 0)
+        .select(*by, *SUMMARY_COLUMNS, COPIES)
+    )
+
 
+def repeat_copies(counted: DataFrame) -> DataFrame:
+    """The rows of a counted summary, each as often as its copies say.
 
-def opener_rows(messages: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()) -> DataFrame:
-    """Flagged messages of conversations, as (``by``..., ``order_id``, ``first_message_by``)."""
-    return messages.where(F.col(OPENER_FLAG) & F.col(ORDER_ID).isNotNull()).select(
-        *by, F.col(ORDER_ID).alias("order_id"), opener_label(sides).alias("first_message_by")
+    A monitoring probe's chat may be flagged in a large share of the log.  Its copies are
+    therefore spread over tasks in chunks of a fixed size before they are written out.
+    """
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_chunk = F.floor((F.col(COPIES) - 1) / COPIES_PER_CHUNK)
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    in_chunk = F.least(F.lit(COPIES_PER_CHUNK), F.col(COPIES) - F.col("_chunk") * COPIES_PER_CHUNK)
+    return (
+        chunks.repartition(tasks, "order_id", "_chunk")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_chunk)))
+        .drop(COPIES, "_chunk", "_copy")
     )
 
 
+def row_count(summary: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the rows of a summary (that meet ``condition``), whether repeated or counted."""
+    copies = F.col(COPIES) if COPIES in summary.columns else F.lit(1)
+    counted = copies if condition is None else F.when(condition, copies)
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("long")
+
+
 def message_reply_delays(messages: DataFrame) -> DataFrame:
     """Per message: seconds since its conversation's first message, when another sender wrote it.
 
@@ -233,23 +262,19 @@ def message_reply_delays(messages: DataFrame) -> DataFrame:
     either sender id is NULL and when either time is NULL.  Rows with a NULL
     ``orderId`` belong to no conversation and are left out.
     """
-    keyed = keyed_messages(messages)
     t = F.col(SENT_SECONDS)
-    firsts = keyed.groupBy(ORDER_ID).agg(
-        F.min(F.struct(_order_key(t).alias("key"), F.col(FROM_ID).alias("from_id"))).alias("first"),
-        F.count(F.lit(1)).alias("_n"),
+    keyed = keyed_messages(messages).withColumn("_span", span_of(t))
+    first_of_span = keyed.groupBy(ORDER_ID, "_span").agg(
+        F.min(F.struct(_order_key(t).alias("key"), F.col(FROM_ID).alias("from_id"))).alias("first")
     )
+    firsts = first_of_span.withColumn("first", F.min("first").over(Window.partitionBy(ORDER_ID)))
     delay = F.when(
         F.col(FROM_ID).isNotNull()
         & F.col("first.from_id").isNotNull()
         & (F.col(FROM_ID) != F.col("first.from_id")),
         t - F.col("first.key.t"),
     )
-    # The per-conversation aggregate also counts the rows, which finds the hot keys.
-    counts = firsts.select(ORDER_ID, "_n")
-    return join_per_key(keyed, firsts.drop("_n"), [ORDER_ID], counts=counts).select(
-        MESSAGE_ID, ORDER_ID, delay.alias("reply_delay_seconds")
-    )
+    return keyed.join(firsts, [ORDER_ID, "_span"]).select(MESSAGE_ID, ORDER_ID, delay.alias("reply_delay_seconds"))
 
 
 def first_response_delays(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:
@@ -284,6 +309,17 @@ def conversation_aggregations(messages: DataFrame, sides: Sides = DEFAULT_SIDES)
     )
 
 
+def counted_summary(
+    messages: DataFrame, orders: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """The conversation summary with equal rows counted in ``copies`` instead of repeated.
+
+    One row per conversation x opener side x orders row.  It comes from one pass over the
+    messages and one equi-join of the conversations to the orders.
+    """
+    return summary_from_metrics(conversation_metrics(messages, sides, by), orders, by)
+
+
 def conversation_summary(
     messages: DataFrame, orders: DataFrame, sides: Sides = DEFAULT_SIDES, by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -295,15 +331,10 @@ def conversation_summary(
     m order rows give k*m rows.  Use ``conversation_reconciliation`` to see which
     conversations that affects.
 
-    The per-conversation metrics come from one aggregation pass; the cities and the
-    opener labels are attached by equi-joins on the order id.  Neither side is forced
-    to broadcast, since both grow with the data; opener rows of a hot conversation
-    join through ``join_per_key``, everything else through a shuffle join.  ``by``
-    adds leading key columns (kept in the output) that split conversations, such as
-    a drop month.
+    ``by`` adds leading key columns (kept in the output) that split conversations, such
+    as a drop month.  Reports take the smaller ``counted_summary``.
     """
-    metrics = conversation_metrics(messages, sides, by)
-    return summary_from_parts(metrics, opener_rows(messages, sides, by), orders, by)
+    return repeat_copies(counted_summary(messages, orders, sides, by))
 
 
 def first_message_gap(messages: DataFrame, sides: Sides = DEFAULT_SIDES) -> DataFrame:

@@ -378,7 +378,7 @@ FROM g GROUP BY candidate
 """
 
 
-def stage_regressions(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+def stage_regressions(messages: DataFrame) -> DataFrame:
     """Messages whose order stage moved backwards from the previous message of the chat.
 
     Only rows with an order id, a readable time and one of the three exact stage
@@ -403,7 +403,7 @@ def stage_regressions(messages: DataFrame, partitions: int | None = None) -> Dat
     for i, stage in reversed(list(enumerate(STAGE_ORDER, start=1))):
         rank = F.when(F.col("stage") == F.lit(stage), F.lit(i)).otherwise(rank)
     ranked = rows.withColumn("rank", rank)
-    prev = with_previous(ranked, ORDER_ID, ["t", MESSAGE_ID], ["stage", "rank"], partitions)
+    prev = with_previous(ranked, ORDER_ID, ["t", MESSAGE_ID], ["stage", "rank"])
     return prev.where(F.col("rank") < F.col("_prev.rank")).select(
         MESSAGE_ID, ORDER_ID, F.col("_prev.stage").alias("previous_stage"), "stage"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parley.config import INGESTED_AT, ORDER_ID, SENT_SECONDS
 from parley.functions.times import month_start_seconds, parse_month, shift_month
 from parley.functions.times import TIMED_MESSAGES_SQL
-from parley.operators.conversations import SUMMARY_WITH_SQL, with_sent_seconds
+from parley.operators.conversations import SUMMARY_WITH_SQL, row_count, with_sent_seconds
 
 
 class CheckFailed(ValueError):
@@ -82,14 +82,14 @@ def check_enrich_row_count(raw: DataFrame, enriched: DataFrame) -> DataFrame:
 def check_summary_has_messages(summary: DataFrame) -> DataFrame:
     """No summary row may have zero messages on both sides (one side at zero is fine)."""
     bad = (F.col("num_messages_courier") == 0) & (F.col("num_messages_customer") == 0)
-    counted = summary.agg(F.count_if(bad).alias("n"))
+    counted = summary.agg(row_count(summary, bad).alias("n"))
     return counted.select(*_report("has_messages", F.lit(0), F.col("n"), F.col("n") == 0))
 
 
 def check_opener_present(summary: DataFrame) -> DataFrame:
     """Every summary row names who opened the chat (not NULL, not empty)."""
     opener = F.col("first_message_by")
-    counted = summary.agg(F.count_if(opener.isNull() | (opener == F.lit(""))).alias("n"))
+    counted = summary.agg(row_count(summary, opener.isNull() | (opener == F.lit(""))).alias("n"))
     return counted.select(*_report("opener_present", F.lit(0), F.col("n"), F.col("n") == 0))
 
 
@@ -100,7 +100,7 @@ def conversation_count_gate(messages: DataFrame, summary: DataFrame) -> DataFram
     out; ``conversation_reconciliation`` shows which conversations differ.
     """
     expected = messages.agg(F.count_distinct(ORDER_ID).alias("expected"))
-    actual = summary.agg(F.count(F.lit(1)).alias("actual"))
+    actual = summary.agg(row_count(summary).alias("actual"))
     return expected.crossJoin(actual).select(
         "expected", "actual", (F.col("expected") == F.col("actual")).alias("passed")
     )

@@ -1,6 +1,7 @@
 """Reports over the conversation summary and the message log.
 
-Every report is a grouped aggregate, so Spark combines partial results on the map
+A summary may repeat equal rows or count them (``counted_summary``); reports give the same
+either way.  Every report is a grouped aggregate, so Spark combines partial results on the map
 side before the shuffle and a hot key (one city, one sandbox order) costs no more
 than a cold one.  Exact percentiles avoid collecting a group's values: they count
 rows per (group, value) and take a running sum over those counts.
@@ -23,7 +24,7 @@ from parley.config import (
 )
 from parley.functions.sides import side_label
 from parley.functions.times import TIMED_MESSAGES_SQL, utc_date, utc_month, utc_year
-from parley.operators.conversations import SUMMARY_WITH_SQL, keyed_messages, with_sent_seconds
+from parley.operators.conversations import COPIES, SUMMARY_WITH_SQL, keyed_messages, row_count, with_sent_seconds
 
 DELAY = "first_responsetime_delay_seconds"
 
@@ -34,15 +35,16 @@ def city_month_chat_report(summary: DataFrame) -> DataFrame:
 
     City codes are taken verbatim; a NULL city or start forms its own group.
     """
-    start = F.col("conversation_started_at")
+    start, delay = F.col("conversation_started_at"), F.col(DELAY)
+    copies = F.col(COPIES) if COPIES in summary.columns else F.lit(1)
     return summary.groupBy(
         F.col("city_code"), utc_year(start).alias("year"), utc_month(start).alias("month")
     ).agg(
-        F.count(F.lit(1)).alias("conversations"),
-        F.count(DELAY).alias("answered"),
-        F.count_if(F.col("first_message_by") == F.lit("courier")).alias("courier_opened"),
-        F.avg(DELAY).alias("avg_first_response_seconds"),
-        F.sum(F.col("num_messages_courier") + F.col("num_messages_customer")).alias("messages"),
+        row_count(summary).alias("conversations"),
+        row_count(summary, delay.isNotNull()).alias("answered"),
+        row_count(summary, F.col("first_message_by") == F.lit("courier")).alias("courier_opened"),
+        F.try_divide(F.sum(delay * copies), row_count(summary, delay.isNotNull())).alias("avg_first_response_seconds"),
+        F.sum((F.col("num_messages_courier") + F.col("num_messages_customer")) * copies).alias("messages"),
     )
 
 
@@ -56,7 +58,7 @@ def nearest_rank_percentiles(
     combinable aggregate -- and a running sum over the sorted distinct values then
     finds each rank, so no group's values are ever held in memory at once.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(row_count(df).alias("_n"))
     by_value = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counted.withColumn("_cum", F.sum("_n").over(by_value)).withColumn(
         "_total", F.sum("_n").over(Window.partitionBy(group))
@@ -75,9 +77,7 @@ def response_delay_percentiles_by_city(summary: DataFrame) -> DataFrame:
 
 def last_stage_distribution(summary: DataFrame) -> DataFrame:
     """Summary rows per (city, stage at the last message), both verbatim, NULL included."""
-    return summary.groupBy("city_code", "last_message_order_stage").agg(
-        F.count(F.lit(1)).alias("conversations")
-    )
+    return summary.groupBy("city_code", "last_message_order_stage").agg(row_count(summary).alias("conversations"))
 
 
 def delay_bucket(delay: Column) -> Column:
@@ -95,7 +95,7 @@ def reply_delay_histogram(summary: DataFrame) -> DataFrame:
     """Summary rows per (opener side, first-response delay bucket)."""
     return summary.groupBy(
         F.col("first_message_by"), delay_bucket(F.col(DELAY)).alias("bucket")
-    ).agg(F.count(F.lit(1)).alias("conversations"))
+    ).agg(row_count(summary).alias("conversations"))
 
 
 def slowest_first_responses_per_city(summary: DataFrame, top: int = 10) -> DataFrame:
@@ -296,14 +296,12 @@ FROM timed GROUP BY customerId
 SESSION_GAP_SECONDS = 6 * 3600
 
 
-def conversation_sessions(
-    messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, partitions: int | None = None
-) -> DataFrame:
+def conversation_sessions(messages: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per conversation: messages with a readable time, sessions split at silences longer
     than ``gap_seconds``, and the longest silence (NULL for a single message).
 
-    Each message's predecessor comes from ``with_previous``, which range-partitions
-    the messages so that a hot conversation is cut into balanced pieces.
+    Each message's predecessor comes from ``with_previous``, which cuts a hot
+    conversation into spans of time.
     """
     from parley.config import MESSAGE_ID
     from parley.operators.sequence import with_previous
@@ -311,7 +309,7 @@ def conversation_sessions(
     timed = keyed_messages(messages).where(F.col(SENT_SECONDS).isNotNull()).select(
         ORDER_ID, MESSAGE_ID, F.col(SENT_SECONDS).alias("t")
     )
-    gaps = with_previous(timed, ORDER_ID, ["t", MESSAGE_ID], ["t"], partitions).withColumn(
+    gaps = with_previous(timed, ORDER_ID, ["t", MESSAGE_ID], ["t"]).withColumn(
         "_gap", F.col("t") - F.col("_prev.t")
     )
     return gaps.groupBy(F.col(ORDER_ID).alias("order_id")).agg(

@@ -12,12 +12,12 @@ from parley.sources.tables import read_messages, read_orders
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conv.conversation_summary(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
+    return conv.counted_summary(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
 
 
 def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: the eleven-column per-conversation summary with city."""
-    return _summary(spark, tables_dir)
+    return conv.conversation_summary(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
 
 
 def first_message_senders(spark: SparkSession, tables_dir: str) -> DataFrame:

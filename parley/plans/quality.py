@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parley import schemas
 from parley.config import MONTH, YEAR
 from parley.operators import quality
-from parley.operators.conversations import conversation_summary
+from parley.operators.conversations import counted_summary
 from parley.operators.enrich import enrich_messages
 from parley.plans.common import busiest_drop_month, work_root
 from parley.sources import lake
@@ -17,7 +17,7 @@ from parley.sources.tables import read_messages, read_orders
 def _inputs(spark: SparkSession, tables_dir: str):
     messages = read_messages(spark, tables_dir)
     orders = read_orders(spark, tables_dir)
-    return messages, orders, conversation_summary(messages, orders)
+    return messages, orders, counted_summary(messages, orders)
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -164,22 +164,20 @@ ROLLUP_SCHEMA = (
     "orderId bigint, fromId bigint, "
     "first_key struct<has_t: boolean, t: bigint, id: bigint, at: timestamp_ntz>, "
     "last_key struct<no_t: boolean, rev_t: bigint, rev_id: bigint, at: timestamp_ntz, stage: string>, "
-    "rows bigint, courier_rows bigint, customer_rows bigint, flags bigint, "
+    "rows bigint, courier_rows bigint, customer_rows bigint, flags bigint, courier_flags bigint, "
     "first_courier bigint, first_customer bigint, t_min bigint, t_max bigint, max_stage string"
 )
-OPENERS_SCHEMA = "order_id bigint, first_message_by string"
 
 
 def start_conversation_summary(stream: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep what the conversation summary needs current as messages arrive, late ones included.
 
-    Each micro-batch stores its own per-(conversation, sender) rollup and opener rows.  A
+    Each micro-batch stores its own per-(conversation, sender) rollup.  A
     batch costs the same however long the history is; ``summary_result`` merges them.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         state.write_batch(conv.sender_rollup(batch), f"{root}/rollup", batch_id)
-        state.write_batch(conv.opener_rows(batch), f"{root}/openers", batch_id)
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -192,8 +190,7 @@ def start_conversation_summary(stream: DataFrame, root: str, checkpoint: str, tr
 def summary_result(spark, root: str, orders: DataFrame) -> DataFrame:
     """The conversation summary over everything that has arrived."""
     rollup = conv.merge_rollups(state.read_batches(spark, f"{root}/rollup", ROLLUP_SCHEMA))
-    openers = state.read_batches(spark, f"{root}/openers", OPENERS_SCHEMA)
-    return conv.summary_from_parts(conv.metrics_from_rollup(rollup), openers, orders).select(*schemas.SUMMARY_COLUMNS)
+    return conv.repeat_copies(conv.summary_from_metrics(conv.metrics_from_rollup(rollup), orders))
 
 
 REPLY_WINDOW_SECONDS = 1800

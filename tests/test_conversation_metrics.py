@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from parley.operators import conversations as conv
 from parley.schemas import SUMMARY_COLUMNS
 from tests.edge_rows import EXPECTED_SUMMARY, T0, edge_messages, edge_orders
@@ -66,15 +68,18 @@ def test_first_message_gap_and_unanswered(spark):
     assert una[2].first_message_at == T0
 
 
-def test_hot_keys_join_in_place(spark):
-    from parley.operators.skew import hot_keys, join_per_key
+def test_a_chat_flagged_over_and_over_repeats_its_row(spark, monkeypatch):
+    # A made-up chat of 25 flagged messages, 10 of them from the courier, and chunks of 4 copies.
+    monkeypatch.setattr(conv, "COPIES_PER_CHUNK", 4)
+    template = edge_messages(spark).where("orderId = 1").limit(1)
+    app = F.when(F.col("id") < 10, F.lit("Courier App")).otherwise(F.lit("Customer iOS"))
+    messages = template.crossJoin(spark.range(25)).withColumns({"chatStartedByMessage": F.lit(True), "senderAppType": app, "messageId": F.col("id")}).drop("id")
+    orders = edge_orders(spark).where("orderId = 1").limit(1)
+    sides = Counter(r.first_message_by for r in conv.conversation_summary(messages, orders).collect())
+    assert sides == {"courier": 10, "customer": 15}
+    assert conv.counted_summary(messages, orders).count() == 2
+
 
-    # Made-up rows: key 1 holds 90 of 100 rows, keys 2..11 one each.
-    rows = spark.createDataFrame([(1, i) for i in range(90)] + [(k, 0) for k in range(2, 12)], "k long, v long")
-    facts = spark.createDataFrame([(k, f"f{k}") for k in range(1, 12)] + [(1, "g1")], "k long, f string")
-    assert [r.k for r in hot_keys(rows, ["k"], 0.5).collect()] == [1]
-    for share, cap in ((0.5, 1000), (0.05, 1000), (1.0, 1000), (0.5, 1)):
-        # With cap 1, key 1 has too many facts to broadcast and takes the shuffle join.
-        joined = join_per_key(rows, facts, ["k"], share, cap)
-        assert joined.count() == 90 * 2 + 10
-        assert rows.join(facts, "k").exceptAll(joined.select("k", "v", "f")).count() == 0
+def test_a_log_without_flags_has_no_summary(spark):
+    messages = edge_messages(spark).withColumn("chatStartedByMessage", F.lit(None).cast("boolean"))
+    assert conv.conversation_summary(messages, edge_orders(spark)).count() == 0

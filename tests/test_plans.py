@@ -32,6 +32,12 @@ def test_flagship_scan_is_pruned_and_filtered(spark, sf_tiny):
         assert f"{unused}:bigint" not in plan
 
 
+def test_the_log_is_read_once_for_the_summary_and_twice_for_reply_delays(spark, sf_tiny):
+    for job, scans in ((jobs.conversation_summary, 1), (jobs.city_month_chat_report, 1), (jobs.message_reply_delays, 2)):
+        lines = plan_of(job(spark, sf_tiny)).splitlines()
+        assert sum("FileScan parquet" in line and "messageSentTime" in line for line in lines) == scans
+
+
 def test_volume_report_reads_two_columns(spark, sf_tiny):
     plan = plan_of(jobs.monthly_message_volume(spark, sf_tiny))
     assert "ReadSchema: struct<senderAppType:string,messageSentTime:string>" in plan
