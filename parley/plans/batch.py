@@ -6,8 +6,8 @@ Steps, each writing one dataset under ``<lake>/<run_date>/`` (see ``parley.sourc
 2. ``parse``      typed messages and orders from the landed lines; invalid lines quarantined
 3. ``enrich``     messages with epoch time, year and month, partitioned by year and month
 4. ``publish``    the conversation summary as city-partitioned Parquet plus a CSV export
-5. ``gate``       the conversation count gate, after publishing, stored with the run;
-                  a failure fails the run
+5. ``gate``       the conversation count gate and the quality checks, after publishing,
+                  stored with the run; a failed gate or required check fails the run
 6. ``inventory``  the lake inventory refreshed for this run date
 
 Later steps read what earlier steps wrote, never the original input, so a run can
@@ -19,6 +19,8 @@ datasets of an uninterrupted run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ from parley.operators.enrich import enrich_messages
 from parley.sources import feeds, lake
 
 GATE_SCHEMA = "expected bigint, actual bigint, passed boolean"
+CHECKS_SCHEMA = f"`check` string, {GATE_SCHEMA}"
+#: Checks whose failure fails a run.  The others are only recorded, since a month may be quiet, messages
+#: may land late and a chat may come from unknown apps alone.
+REQUIRED_CHECKS = ("enrich_row_count", "opener_present")
 
 STEPS = ("land", "parse", "enrich", "publish", "gate", "inventory")
 
@@ -106,6 +112,7 @@ def run_batch(
     resume: bool = True,
     stop_after: str | None = None,
     enforce_gate: bool = True,
+    required_checks: tuple[str, ...] = REQUIRED_CHECKS,
 ) -> DataFrame:
     """Process one monthly drop end to end and return the published summary.
 
@@ -115,7 +122,8 @@ def run_batch(
     for another drop month is refused.  The count gate runs
     after both summary sinks are written and raises ``CheckFailed`` naming both
     counts when it fails; the written datasets stay, as the run's evidence.
-    ``enforce_gate=False`` records the outcome without stopping (for backfills
+    The checks named in ``required_checks`` do the same.
+    ``enforce_gate=False`` records all outcomes without stopping (for backfills
     that must finish every month and review the gates afterwards).
     """
     if stop_after is not None and stop_after not in STEPS:
@@ -176,8 +184,10 @@ def run_batch(
 
     gate_path = lake.run_path(lake_root, run_date, lake.GATE)
     lake.write_parquet(quality.conversation_count_gate(enriched, published), gate_path)
+    checks = run_checks(spark, lake_root, run_date, drop_month)
     if enforce_gate:
         quality.enforce(lake.read_parquet(spark, gate_path, GATE_SCHEMA))
+        quality.enforce(checks.where(F.col("check").isin(*required_checks)))
     if stop("gate"):
         return published
 
@@ -185,6 +195,25 @@ def run_batch(
     return published
 
 
+def run_checks(spark: SparkSession, lake_root: str, run_date: str, drop_month: str) -> DataFrame:
+    """Check the datasets that a run has stored; the report is stored with them and returned."""
+    paths = _parsed_paths(lake_root, run_date)
+    messages = lake.read_parquet(spark, paths["messages"], schemas.MESSAGES)
+    orders = lake.read_parquet(spark, paths["orders"], schemas.ORDERS)
+    enriched = lake.read_parquet(spark, lake.run_path(lake_root, run_date, lake.ENRICHED), schemas.ENRICHED_MESSAGES)
+    summary = lake.read_summary(spark, lake.run_path(lake_root, run_date, lake.SUMMARY))
+    reports = [
+        quality.check_not_empty({"messages": messages, "orders": orders, "enriched": enriched, "summary": summary}),
+        quality.check_messages_in_month(enriched, drop_month),
+        quality.check_enrich_row_count(messages, enriched),
+        quality.check_summary_has_messages(summary),
+        quality.check_opener_present(summary),
+    ]
+    path = lake.run_path(lake_root, run_date, lake.CHECKS)
+    lake.write_parquet(reduce(DataFrame.unionByName, reports), path)
+    return lake.read_parquet(spark, path, CHECKS_SCHEMA)
+
+
 def _maybe_summary(spark: SparkSession, path: str) -> DataFrame:
     if lake.is_complete(spark, path):
         return lake.read_summary(spark, path)

@@ -10,6 +10,7 @@ Layout, one folder per run date (the date a run is for, passed in, never "today"
     <lake>/<run_date>/customer_courier_conversations/city_code=C/
     <lake>/<run_date>/customer_courier_conversations.csv/
     <lake>/<run_date>/conversation_count_gate/                 the gate's report
+    <lake>/<run_date>/quality_checks/                          the other checks' report
     <lake>/_inventory/run_date=D/                               the lake inventory table
 
 Every write replaces its dataset (``mode('overwrite')``), so a rerun for the same
@@ -39,6 +40,7 @@ LAST_STAGES = "last_message_order_stage"
 AGGREGATIONS = "aggregations"
 DEDUPED = "chat_messages_deduplicated"
 GATE = "conversation_count_gate"
+CHECKS = "quality_checks"
 INVENTORY_DIR = "_inventory"
 
 

@@ -169,6 +169,25 @@ def test_empty_drop_runs_end_to_end(spark, data_root, scratch):
     assert lake.read_enriched(spark, lake.run_path(scratch, "2030-01-01", lake.ENRICHED)).count() == 0
 
 
+def test_a_run_stores_its_checks_and_fails_on_required_ones(spark, data_root, scratch):
+    lines, drop = _feed_drop(spark, data_root)
+    batch.run_batch(spark, lines, scratch, "2024-06-01", drop, enforce_gate=False)
+    stored = spark.read.parquet(lake.run_path(scratch, "2024-06-01", lake.CHECKS)).collect()
+    passed = {r["check"]: r["passed"] for r in stored}
+    assert all(passed[c] for c in ("messages", "orders", "enriched", "summary", "enrich_row_count", "opener_present"))
+    assert not passed["messages_in_month"]  # some messages land late
+    # Enriched rows that got lost, and a summary row that names no opener.
+    enriched, summary = (lake.run_path(scratch, "2024-06-01", d) for d in (lake.ENRICHED, lake.SUMMARY))
+    few = spark.createDataFrame(lake.read_enriched(spark, enriched).limit(5).collect(), lake.read_enriched(spark, enriched).schema)
+    lake.write_parquet(few, enriched, ("year", "month"))
+    row = lake.read_summary(spark, summary).limit(1).collect()[0].asDict() | {"first_message_by": None, "num_messages_courier": 0, "num_messages_customer": 0}
+    lake.write_parquet(spark.createDataFrame([row], schemas.SUMMARY), summary, ("city_code",))
+    failed = {r["check"] for r in batch.run_checks(spark, scratch, "2024-06-01", drop).where("NOT passed").collect()}
+    assert failed >= {"enrich_row_count", "opener_present", "has_messages"}
+    with pytest.raises(CheckFailed, match="summary"):
+        batch.run_batch(spark, lines, scratch, "2030-01-01", "2030-01", required_checks=("summary",))
+
+
 def test_intermediate_tables_are_kept_on_request(spark, data_root, scratch):
     lines, drop = _feed_drop(spark, data_root)
     batch.run_batch(spark, lines, scratch, "2024-06-01", drop, keep_intermediates=True, enforce_gate=False)
