@@ -33,9 +33,21 @@ _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[[9, 10, 11, 12, 13]] = 32
 
+#: The lower case of each character that takes two bytes in UTF-8, if that takes two as well.
+_LOWER = np.array([ord(low) if len(low) == 1 and "\x80" <= low < "\u0800" else k for k, low in enumerate(chr(k).lower() for k in range(0x800))])
+
+
+def plain(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes in lower case with plain blanks.  No place moves."""
+    out = _PLAIN[data]
+    first = np.flatnonzero((data >= 0xC2) & (data < 0xE0))
+    lower = _LOWER[(data[first].astype(np.int64) & 0x1F) << 6 | data[first + 1] & 0x3F]
+    out[first], out[first + 1] = 0xC0 | lower >> 6, 0x80 | lower & 0x3F
+    return out
+
 
 def plain_bytes(text: str) -> np.ndarray:
-    return _PLAIN[np.frombuffer(text.encode(), np.uint8)]
+    return plain(np.frombuffer(text.encode(), np.uint8))
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -165,7 +177,7 @@ def _searcher(block: list[tuple[int, np.ndarray]], rate: float):
         index = PassageIndex(block, rate)
         for part in texts.slices(batches, "text"):
             raw, limits = texts.text_bytes(part.column("text"))
-            data = _PLAIN[raw]
+            data = plain(raw)
             found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
             for owner, item, start, end in index.regions(data, limits):
                 near = found.setdefault((owner, item), [])

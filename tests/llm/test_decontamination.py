@@ -50,6 +50,15 @@ def test_every_passage_within_the_budget_is_found_and_no_other(spark):
         assert distance(leaks.plain_bytes(items[r.item_id]).tobytes(), leaks.plain_bytes(part).tobytes()) == r.edits
 
 
+def test_the_case_of_accented_and_other_alphabets_does_not_matter(spark):
+    items = ["éàî çûé " + prose(9) + " œuvré ñandú", "добрый день всем " + "жизнь прекрасна сегодня " * 2]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = leaks.find_passages(documents(spark, [f"{prose(5)} {t.upper()} {prose(5)}" for t in items]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(0, 0, 0), (1, 1, 0)}
+    odd = "İẞȺ漢字😀É"
+    assert leaks.plain_bytes(odd).tobytes().decode() == "İẞȺ漢字😀é"
+
+
 def test_alignment_equals_a_cell_by_cell_one():
     for _ in range(20):
         passage, text = prose(4), prose(9)
