@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import conversations as conv
 from parley.operators import diagnostics as diag
-from parley.operators import reports
+from parley.operators import reports, service
 from parley.operators.enrich import enrich_messages as _enrich
 from parley.sources.tables import read_messages, read_orders
 
@@ -192,3 +192,19 @@ def stage_at_first_message_distribution(spark: SparkSession, tables_dir: str) ->
     return reports.stage_at_first_message_distribution(
         read_messages(spark, tables_dir), read_orders(spark, tables_dir)
     )
+
+
+def answered_within_sla_by_city_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.answered_within_sla_by_city_hour(_summary(spark, tables_dir))
+
+
+def chats_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.chats_after_delivery(read_messages(spark, tables_dir))
+
+
+def courier_reply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.courier_reply_times(read_messages(spark, tables_dir))
+
+
+def published_summary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return service.published_summary_corrections(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
