@@ -89,6 +89,10 @@ def _enriched_store(spark: SparkSession, tables_dir: str) -> tuple[str, DataFram
     return path, messages
 
 
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_schema_drift(read_feed_lines(spark, tables_dir))
+
+
 def enrich_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich the message log, store it partitioned by year and month, return it read back."""
     path, _ = _enriched_store(spark, tables_dir)
