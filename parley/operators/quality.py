@@ -52,16 +52,22 @@ def check_messages_in_month(messages: DataFrame, drop_month: str) -> DataFrame:
     month before D.
     """
     year, month = parse_month(drop_month)
-    prev_y, prev_m = shift_month(year, month, -1)
     next_y, next_m = shift_month(year, month, 1)
-    lo, hi = month_start_seconds(prev_y, prev_m), month_start_seconds(year, month)
     ingested = F.col(INGESTED_AT)
     in_drop = (ingested >= F.lit(f"{year:04d}-{month:02d}-01 00:00:00").cast("timestamp_ntz")) & (
         ingested < F.lit(f"{next_y:04d}-{next_m:02d}-01 00:00:00").cast("timestamp_ntz")
     )
+    return check_drop_in_month(messages.where(in_drop), drop_month)
+
+
+def check_drop_in_month(messages: DataFrame, drop_month: str) -> DataFrame:
+    """``check_messages_in_month`` for messages that are all of one drop."""
+    year, month = parse_month(drop_month)
+    prev_y, prev_m = shift_month(year, month, -1)
+    lo, hi = month_start_seconds(prev_y, prev_m), month_start_seconds(year, month)
     t = F.col(SENT_SECONDS)
     outside = t.isNull() | (t < F.lit(lo)) | (t >= F.lit(hi))
-    counted = with_sent_seconds(messages).where(in_drop).agg(F.count_if(outside).alias("n"))
+    counted = with_sent_seconds(messages).agg(F.count_if(outside).alias("n"))
     return counted.select(*_report("messages_in_month", F.lit(0), F.col("n"), F.col("n") == 0))
 
 

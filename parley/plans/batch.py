@@ -203,11 +203,12 @@ def run_checks(spark: SparkSession, lake_root: str, run_date: str, drop_month: s
     enriched = lake.read_parquet(spark, lake.run_path(lake_root, run_date, lake.ENRICHED), schemas.ENRICHED_MESSAGES)
     summary = lake.read_summary(spark, lake.run_path(lake_root, run_date, lake.SUMMARY))
     reports = [
-        quality.check_not_empty({"messages": messages, "orders": orders, "enriched": enriched, "summary": summary}),
-        quality.check_messages_in_month(enriched, drop_month),
+        quality.check_not_empty({"messages_not_empty": enriched, "orders_not_empty": orders, "summary_not_empty": summary}),
+        quality.check_drop_in_month(enriched, drop_month),
         quality.check_enrich_row_count(messages, enriched),
         quality.check_summary_has_messages(summary),
         quality.check_opener_present(summary),
+        quality.conversation_count_gate(enriched, summary).withColumn("check", F.lit("conversation_count")),
     ]
     path = lake.run_path(lake_root, run_date, lake.CHECKS)
     lake.write_parquet(reduce(DataFrame.unionByName, reports), path)

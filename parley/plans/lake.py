@@ -8,6 +8,7 @@ run dates are not invented: they are taken from the data (the busiest drop).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,6 +177,19 @@ def resume_monthly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.run_batch(spark, lines, root, run_date_of(drop), drop, resume=True, enforce_gate=False)
 
 
+def monthly_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored quality report of every drop's monthly run."""
+    root, months = _batch_lake(spark, tables_dir)
+    reports = [
+        lake.read_parquet(spark, lake.run_path(root, run_date_of(month), lake.CHECKS), batch.CHECKS_SCHEMA).select(
+            F.lit(month).alias("drop_month"), "check", "expected", "actual", "passed"
+        )
+        for month in months
+    ]
+    empty = spark.createDataFrame([], "drop_month string, check string, expected long, actual long, passed boolean")
+    return reduce(DataFrame.unionAll, reports, empty)
+
+
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, _ = _batch_lake(spark, tables_dir)
     return lake.inventory(spark, root)

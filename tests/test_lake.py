@@ -174,7 +174,7 @@ def test_a_run_stores_its_checks_and_fails_on_required_ones(spark, data_root, sc
     batch.run_batch(spark, lines, scratch, "2024-06-01", drop, enforce_gate=False)
     stored = spark.read.parquet(lake.run_path(scratch, "2024-06-01", lake.CHECKS)).collect()
     passed = {r["check"]: r["passed"] for r in stored}
-    assert all(passed[c] for c in ("messages", "orders", "enriched", "summary", "enrich_row_count", "opener_present"))
+    assert all(passed[c] for c in ("messages_not_empty", "orders_not_empty", "summary_not_empty", "enrich_row_count", "opener_present"))
     assert not passed["messages_in_month"]  # some messages land late
     # Enriched rows that got lost, and a summary row that names no opener.
     enriched, summary = (lake.run_path(scratch, "2024-06-01", d) for d in (lake.ENRICHED, lake.SUMMARY))
@@ -185,7 +185,7 @@ def test_a_run_stores_its_checks_and_fails_on_required_ones(spark, data_root, sc
     failed = {r["check"] for r in batch.run_checks(spark, scratch, "2024-06-01", drop).where("NOT passed").collect()}
     assert failed >= {"enrich_row_count", "opener_present", "has_messages"}
     with pytest.raises(CheckFailed, match="summary"):
-        batch.run_batch(spark, lines, scratch, "2030-01-01", "2030-01", required_checks=("summary",))
+        batch.run_batch(spark, lines, scratch, "2030-01-01", "2030-01", required_checks=("summary_not_empty",))
 
 
 def test_intermediate_tables_are_kept_on_request(spark, data_root, scratch):
