@@ -4,13 +4,15 @@ Patterns for e-mail addresses, IP addresses, card numbers and phone numbers give
 stay.  A card number with a typing error, or a phone number without its country code, fails them.  Such mentions
 often repeat a mention that passes.  So all look-alike mentions of a text form a random field:
 
-- a mention's shape (digits, dots, plus, at sign) speaks for each label or for none;
-- a link between neighbouring mentions carries how labels follow each other;
+- a mention's shape (digits, dots, plus, at sign) speaks for the kinds it could be;
+- a link between neighbouring mentions carries how kinds follow each other;
 - a skip link between distant mentions with the same ending or beginning carries how alike mentions agree.
 
 Base spans are evidence with a fixed label.  Messages pass along the links until the labels of the others settle,
-and a mention that leans to a label becomes a span of that kind.  The potentials are counted over all documents
-(each factor trained on its own, with the base spans as labels), with ``PRIOR`` added to skip links.
+and a mention that leans to a label becomes a span of that kind.  The potentials are counted over the base spans of
+all documents, each factor on its own.  Mentions that fail the patterns have no known label and are not counted.
+So shape and neighbours only tell the kinds apart, and what speaks for personal data at all is a mention that passes.
+Counts enter as shares: a document has the same spans alone and among any number of its like.
 
 Places are code points, ends exclusive.  A null text is empty and has no spans.  Repeated rows give equal rows.
 """
@@ -30,9 +32,13 @@ KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 NEIGHBOUR_CHARS = 80
 ALIKE_DIGITS = 7
-ROUNDS = 8
-#: Pairs of alike mentions taken as seen before any text: with one label, and with two.
+#: The weight of counted shares; the rest goes to those assumed before any text.
+COUNTED = 0.1
+#: How often, before any text, a pair of alike mentions has one label, and how often two given ones.
 PRIOR = (20.0, 0.5)
+ROUNDS = 8
+#: What a label must have over none.
+LEAN = 1e-4
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -117,7 +123,7 @@ class Mentions:
 
 
 def count_factors(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``factor, one, other, n``: how often shapes and labels, and the labels of linked mentions, go together."""
+    """``factor, one, other, n``: how often shapes and labels, and the labels of linked mentions, go together in base spans."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -126,10 +132,10 @@ def count_factors(documents: DataFrame, text: str = "text") -> DataFrame:
                 if not body:
                     continue
                 mentions = Mentions(body, base_spans(body))
-                labels = [str(NONE if label < 0 else label) for label in mentions.labels]
-                seen.update(("shape", s, label) for s, label in zip(mentions.shapes, labels))
-                seen.update(("near", labels[a], labels[b]) for a, b in mentions.near)
-                seen.update(("skip", *sorted((labels[a], labels[b]))) for a, b in mentions.skips)
+                labels = ["" if label < 0 else str(label) for label in mentions.labels]
+                seen.update(("shape", s, label) for s, label in zip(mentions.shapes, labels) if label)
+                seen.update(("near", labels[a], labels[b]) for a, b in mentions.near if labels[a] and labels[b])
+                seen.update(("skip", *sorted((labels[a], labels[b]))) for a, b in mentions.skips if labels[a] and labels[b])
         if seen:
             factor, one, other = zip(*seen)
             yield pa.RecordBatch.from_arrays([pa.array(factor), pa.array(one), pa.array(other), pa.array(list(seen.values()), pa.int64())], ["factor", "one", "other", "n"])
@@ -142,9 +148,8 @@ class Field:
     """Potentials of the random field, as logarithms."""
 
     def __init__(self, rows: list[tuple[str, str, str, int]]):
-        shapes: dict[str, np.ndarray] = defaultdict(lambda: np.full(NONE + 1, 0.1))
-        near = np.full((NONE + 1, NONE + 1), 1.0)
-        skip = np.full((NONE + 1, NONE + 1), PRIOR[1]) + np.eye(NONE + 1) * (PRIOR[0] - PRIOR[1])
+        shapes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(NONE))
+        near, skip = np.zeros((NONE, NONE)), np.zeros((NONE + 1, NONE + 1))
         for factor, one, other, n in rows:
             if factor == "shape":
                 shapes[one][int(other)] += n
@@ -153,40 +158,57 @@ class Field:
             else:
                 skip[int(one), int(other)] += n / 2
                 skip[int(other), int(one)] += n / 2
-        self.shapes = {shape: np.log(c / c.sum()) for shape, c in shapes.items()}
-        self.near, self.skip = self._surplus(near), self._surplus(skip)
+        # None is as likely as the likeliest kind, so neither a shape nor a neighbour makes a mention personal data.
+        self.shapes = {shape: np.pad(np.log(self._shares(c, np.ones(NONE))), (0, 1), "maximum") for shape, c in shapes.items()}
+        near = self._shares(near, np.ones((NONE, NONE)))
+        self.near = np.pad(np.log(near / np.outer(near.sum(1), near.sum(0))), (0, 1), "maximum")
+        # Two labels against one: which label the pair has makes no difference.
+        skip = np.log(self._shares(skip, np.full((NONE + 1, NONE + 1), PRIOR[1]) + np.eye(NONE + 1) * (PRIOR[0] - PRIOR[1])))
+        self.skip = skip - np.add.outer(skip.diagonal(), skip.diagonal()) / 2
 
     @staticmethod
-    def _surplus(pairs: np.ndarray) -> np.ndarray:
-        """How much more often two labels are linked than chance would have it."""
-        share = pairs / pairs.sum()
-        return np.log(share / np.outer(share.sum(1), share.sum(0)))
+    def _shares(counts: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Shares by count, mixed with those assumed before."""
+        before = before / before.sum()
+        return COUNTED * counts / counts.sum() + (1 - COUNTED) * before if counts.any() else before
 
     def added(self, mentions: Mentions) -> list[Span]:
         """Spans for open mentions that lean to a label, after messages have passed both ways along all links."""
-        n = len(mentions.labels)
-        if not any(mentions.labels[a] < 0 or mentions.labels[b] < 0 for a, b in mentions.skips):
+        labels = mentions.labels
+        # Without a link to a base span nothing speaks for any label.
+        if not any((labels[a] < 0) != (labels[b] < 0) for a, b in mentions.skips):
             return []
-        own = np.zeros((n, NONE + 1))
-        for k, label in enumerate(mentions.labels):
-            own[k] = self.shapes.get(mentions.shapes[k], 0.0) if label < 0 else np.where(np.arange(NONE + 1) == label, 0.0, -50.0)
-        links = [(a, b, self.near) for a, b in mentions.near] + [(a, b, self.skip) for a, b in mentions.skips]
-        source = np.array([x for a, b, _ in links for x in (a, b)])
-        target = np.array([x for a, b, _ in links for x in (b, a)])
-        table = np.array([t for _, _, p in links for t in (p, p.T)])
+        own = np.array([self.shapes.get(shape, np.zeros(NONE + 1)) for shape in mentions.shapes])
+        links = []
+        for a, b, table in [(a, b, self.near) for a, b in mentions.near] + [(a, b, self.skip) for a, b in mentions.skips]:
+            if labels[a] < 0 and labels[b] < 0:
+                links += [(a, b, table), (b, a, table.T)]
+            elif labels[a] < 0:
+                own[a] += table[:, labels[b]]
+            elif labels[b] < 0:
+                own[b] += table[labels[a]]
+        belief = own + self._messages(own, links) if links else own
+        best = belief[:, :NONE].argmax(1)
+        leans = belief.max(1) > belief[:, NONE] + LEAN
+        return [(int(best[k]), *mentions.spans[k]) for k in range(len(labels)) if labels[k] < 0 and leans[k]]
+
+    @staticmethod
+    def _messages(own: np.ndarray, links: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
+        """What each mention hears in the end.  Links come in pairs, one for each way."""
+        source, target = (np.array(x) for x in list(zip(*links))[:2])
+        table = np.array([t for _, _, t in links])
         back = np.arange(len(source)) ^ 1
         messages = np.zeros((len(source), NONE + 1))
         for _ in range(ROUNDS):
-            belief = own.copy()
-            np.add.at(belief, target, messages)
-            out = (belief[source] - messages[back])[:, :, None] + table
+            heard = np.zeros_like(own)
+            np.add.at(heard, target, messages)
+            out = ((own + heard)[source] - messages[back])[:, :, None] + table
             top = out.max(1)
             out = top + np.log(np.exp(out - top[:, None, :]).sum(1))
             messages = (messages + out - out.max(1, keepdims=True)) / 2
-        belief = own.copy()
-        np.add.at(belief, target, messages)
-        best = belief.argmax(1)
-        return [(int(best[k]), *mentions.spans[k]) for k in range(n) if mentions.labels[k] < 0 and best[k] != NONE]
+        heard = np.zeros_like(own)
+        np.add.at(heard, target, messages)
+        return heard
 
 
 def written(spans: list[Span]) -> str:

@@ -62,5 +62,22 @@ def test_a_mistyped_repeat_takes_the_label_of_its_twin(spark, place):
         assert set(filter(None, r.base.split(","))) <= set(r.spans.split(","))
 
 
+@pytest.mark.parametrize("others", [0, 1, 3000])
+def test_a_document_has_the_same_spans_alone_and_among_its_like(spark, others):
+    # Made-up numbers: a phone and a card repeated in a form that fails the patterns, and a code that is neither.
+    filler = " plain words" * 40
+
+    def text(k):
+        return (
+            f"call +1 (555) 010-{k:04}{filler} or (555) 010-{k:04}{filler} card 4111 1111 1111 1111{filler} or 4111 1111 1111 1119"
+            f"{filler} code 5312 7761 9024 1187{filler} code 5312 7761 9024 1187"
+        )
+
+    rows = pii.find_personal_data(documents(spark, [text(k) for k in range(others + 1)])).collect()
+    assert len({r.spans for r in rows}) == 1
+    spans = rows[0].spans.split(",")
+    assert [s.split(":")[0] for s in spans] == ["card", "card", "phone", "phone"] and len(rows[0].base.split(",")) == 2
+
+
 def test_no_documents(spark):
     assert pii.find_personal_data(documents(spark, [])).count() == 0
