@@ -20,6 +20,7 @@ Places are code points, ends exclusive.  A null text is empty and has no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -36,8 +37,9 @@ ALIKE_DIGITS = 7
 COUNTED = 0.1
 #: How often, before any text, a pair of alike mentions has one label, and how often two given ones.
 PRIOR = (20.0, 0.5)
-ROUNDS = 8
-#: What a label must have over none.
+#: Messages have settled when none moves by more than this.
+SETTLED = 1e-6
+#: What a label must have over none, well above what is left to settle.
 LEAN = 1e-4
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -111,15 +113,23 @@ class Mentions:
         digits = [_digits(w) for w in words]
         self.shapes = [f"{'@' in w:d}{w[0] == '+':d}{min(w.count('.'), 4)}:{min(len(d), 20)}" for w, d in zip(words, digits)]
         self.near = [(k, k + 1) for k in range(len(nodes) - 1) if nodes[k + 1][0] - nodes[k][1] <= NEIGHBOUR_CHARS]
-        # Alike mentions are linked one to the next, so a number repeated a thousand times has a thousand links.
-        alike: dict[str, int] = {}
-        self.skips = []
+        alike: dict[str, list[int]] = defaultdict(list)
         for k, (word, number) in enumerate(zip(words, digits)):
             names = [word.lower()] if "@" in word else ["<" + number[:ALIKE_DIGITS], ">" + number[-ALIKE_DIGITS:]] if len(number) >= ALIKE_DIGITS else []
             for name in names:
-                if name in alike and (alike[name], k) not in self.skips[-2:]:
-                    self.skips.append((alike[name], k))
-                alike[name] = k
+                alike[name].append(k)
+        # Alike mentions are linked as a tree, and open ones to the nearest base span too.  A number repeated a
+        # thousand times has at most two thousand links, and from any mention to any other it takes few of them.
+        skips = set()
+        for group in alike.values():
+            skips.update((group[(k - 1) // 2], group[k]) for k in range(1, len(group)))
+            known = [k for k in group if self.labels[k] >= 0]
+            for k in group if known else []:
+                if self.labels[k] < 0:
+                    at = bisect(known, k)
+                    nearest = min(known[max(0, at - 1) : at + 1], key=lambda other: abs(other - k))
+                    skips.add((min(k, nearest), max(k, nearest)))
+        self.skips = sorted(skips)
 
 
 def count_factors(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -199,13 +209,17 @@ class Field:
         table = np.array([t for _, _, t in links])
         back = np.arange(len(source)) ^ 1
         messages = np.zeros((len(source), NONE + 1))
-        for _ in range(ROUNDS):
+        # Steps grow shorter, so that messages in a circle settle too.
+        step, moved = 0.5, np.inf
+        while moved > SETTLED:
             heard = np.zeros_like(own)
             np.add.at(heard, target, messages)
             out = ((own + heard)[source] - messages[back])[:, :, None] + table
             top = out.max(1)
             out = top + np.log(np.exp(out - top[:, None, :]).sum(1))
-            messages = (messages + out - out.max(1, keepdims=True)) / 2
+            change = step * (out - out.max(1, keepdims=True) - messages)
+            messages += change
+            moved, step = np.abs(change).max(), step * 0.999
         heard = np.zeros_like(own)
         np.add.at(heard, target, messages)
         return heard

@@ -79,5 +79,13 @@ def test_a_document_has_the_same_spans_alone_and_among_its_like(spark, others):
     assert [s.split(":")[0] for s in spans] == ["card", "card", "phone", "phone"] and len(rows[0].base.split(",")) == 2
 
 
+def test_labels_reach_mentions_many_links_away(spark):
+    # Made-up numbers: the last form is like the second only, and the second like the verified first.
+    filler = " plain words" * 10
+    text = f"call +1 (555) 010-9999{filler} 555 010 9999" + f"{filler} 5550109 1234" * 150
+    row = pii.find_personal_data(documents(spark, [text])).first()
+    assert row.n_phone == 1 and row.spans.count("phone") == 152
+
+
 def test_no_documents(spark):
     assert pii.find_personal_data(documents(spark, [])).count() == 0
