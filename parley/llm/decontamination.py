@@ -5,6 +5,9 @@ The q-gram lemma: a passage of m bytes and a copy of it within k edits share at
 same distance between place in the text and place in the passage.  Shared q-grams are counted in
 overlapping bands of diagonals.  Only bands that reach the bound are aligned, within the band.
 
+A benchmark text of ``2 * PART_BYTES`` or more is a passage as a whole and also in parts of ``PART_BYTES``, each half
+over the next.  So a document that quotes ``1.5 * PART_BYTES`` of it in one piece is found.
+
 Case and the kind of blank do not matter.  The edit budget is ``ERROR_RATE`` of the passage.
 Benchmark texts are the query set: they go to the documents in blocks of at most ``BLOCK_BYTES``,
 one pass over the documents for each block.  A null or empty document holds no passage.  Null
@@ -26,6 +29,7 @@ from parley.llm import texts
 
 Q = 8
 ERROR_RATE = 0.08
+PART_BYTES = 200
 BLOCK_BYTES = 4 << 20
 TABLE_BITS = 22
 
@@ -61,10 +65,21 @@ def edit_budget(length: int, rate: float = ERROR_RATE) -> int:
     return max(0, min(int(rate * length), (length - Q) // Q))
 
 
+def pieces(data: np.ndarray) -> list[tuple[int, int]]:
+    """The limits of a whole text and, if it is long, of its parts, which do not cut characters."""
+    n = len(data)
+    if n < 2 * PART_BYTES:
+        return [(0, n)]
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), n)
+    starts = np.append(np.arange(0, n - PART_BYTES, PART_BYTES // 2), n - PART_BYTES)
+    low, high = (letters[np.searchsorted(letters, places, side="right") - 1] for places in (starts, starts + PART_BYTES))
+    return [(0, n), *zip(low.tolist(), high.tolist())]
+
+
 class PassageIndex:
     """The q-grams of one block of passages, for lookup from many places at once."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]], rate: float):
+    def __init__(self, items: list[tuple[tuple[int, int, int], np.ndarray]], rate: float):
         self.keys = [key for key, _ in items]
         self.passages = [passage for _, passage in items]
         sizes = np.array([len(p) for p in self.passages])
@@ -148,13 +163,14 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", rate: float = ERROR_RATE) -> DataFrame:
-    """A row for each benchmark passage in a document: the key, ``item_id``, byte limits and edits.
+    """A row for each benchmark passage in a document: the key, ``item_id``, byte limits, edits and the part found.
 
-    ``benchmark`` has ``item_id, text``.  Of overlapping places of one passage the closest is returned.
+    ``benchmark`` has ``item_id, text``, and ``item_start`` and ``item_end`` are byte limits in that text.  Of overlapping
+    places of one text the closest is returned.  Parts are returned where the whole text is not found, from the left.
     """
     kind = documents.select(key).schema[0].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"`{key}` {kind}, item_id {item_kind}, start_byte long, end_byte long, edits int"
+    schema = f"`{key}` {kind}, item_id {item_kind}, start_byte long, end_byte long, edits int, item_start long, item_end long"
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     parts = [source.mapInArrow(_searcher(block, rate), schema) for block in _blocks(benchmark)]
     return reduce(DataFrame.unionAll, parts) if parts else documents.sparkSession.createDataFrame([], schema)
@@ -174,28 +190,31 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
 
 def _searcher(block: list[tuple[int, np.ndarray]], rate: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(block, rate)
+        index = PassageIndex([((n, low, high), data[low:high]) for n, (_, data) in enumerate(block) for low, high in pieces(data)], rate)
         for part in texts.slices(batches, "text"):
             raw, limits = texts.text_bytes(part.column("text"))
             data = plain(raw)
-            found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-            for owner, item, start, end in index.regions(data, limits):
-                near = found.setdefault((owner, item), [])
-                hit = align(index.passages[item], data[start:end], int(index.budgets[item]))
+            found: dict[tuple[int, int], tuple[list, list]] = {}
+            for owner, of, start, end in index.regions(data, limits):
+                hit = align(index.passages[of], data[start:end], int(index.budgets[of]))
                 if hit is not None:
-                    near.append((start + hit[1] - int(limits[owner]), start + hit[2] - int(limits[owner]), hit[0]))
+                    item, low, high = index.keys[of]
+                    in_part = high - low < len(block[item][1])
+                    first = start - int(limits[owner])
+                    found.setdefault((owner, item), ([], []))[in_part].append((first + hit[1], first + hit[2], hit[0], low, high))
             rows = []
-            for (owner, item), places in found.items():
-                chosen: list[tuple[int, int, int]] = []
-                for place in sorted(places, key=lambda p: (p[2], p[0])):
+            for (owner, item), (whole, in_parts) in found.items():
+                chosen: list[tuple[int, int, int, int, int]] = []
+                for place in sorted(whole, key=lambda p: (p[2], p[0])) + sorted(in_parts):
                     if all(place[1] <= other[0] or other[1] <= place[0] for other in chosen):
                         chosen.append(place)
-                rows += [(owner, index.keys[item], *place) for place in sorted(chosen)]
+                rows += [(owner, block[item][0], *place) for place in sorted(chosen)]
             if rows:
-                owners, items, starts, ends, edits = zip(*rows)
+                owners, items, starts, ends, edits, lows, highs = zip(*rows)
+                longs = [pa.array(column, pa.int64()) for column in (starts, ends, lows, highs)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(pa.array(owners)), pa.array(items), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(edits, pa.int32())],
-                    ["key", "item_id", "start_byte", "end_byte", "edits"],
+                    [part.column("key").take(pa.array(owners)), pa.array(items), *longs[:2], pa.array(edits, pa.int32()), *longs[2:]],
+                    ["key", "item_id", "start_byte", "end_byte", "edits", "item_start", "item_end"],
                 )
 
     return search

@@ -50,6 +50,20 @@ def test_every_passage_within_the_budget_is_found_and_no_other(spark):
         assert distance(leaks.plain_bytes(items[r.item_id]).tobytes(), leaks.plain_bytes(part).tobytes()) == r.edits
 
 
+def test_half_of_a_long_text_is_found_and_said_where(spark):
+    long = " ".join(prose(20) + " é漢" for _ in range(12))
+    half = long[len(long) // 2 :]
+    texts = [f"{prose(30)} {half} {prose(30)}", f"{prose(9)} {edited(half, 20)}", f"{prose(9)} {long} {prose(9)}", long[300:400] + prose(90)]
+    benchmark = spark.createDataFrame([(4, long)], "item_id long, text string")
+    found = leaks.find_passages(documents(spark, texts), benchmark).collect()
+    assert {r.doc_id for r in found} == {0, 1, 2} and leaks.without_leaks(documents(spark, texts), benchmark).count() == 1
+    for r in found:
+        if r.doc_id != 1:
+            assert texts[r.doc_id].encode()[r.start_byte : r.end_byte].decode() == long.encode()[r.item_start : r.item_end].decode() and r.edits == 0
+    assert [(r.item_start, r.item_end) for r in found if r.doc_id == 2] == [(0, len(long.encode()))]
+    assert sum(r.end_byte - r.start_byte for r in found if r.doc_id == 0) > len(half.encode()) - 1.5 * leaks.PART_BYTES
+
+
 def test_the_case_of_accented_and_other_alphabets_does_not_matter(spark):
     items = ["éàî çûé " + prose(9) + " œuvré ñandú", "добрый день всем " + "жизнь прекрасна сегодня " * 2]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
