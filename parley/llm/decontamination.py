@@ -9,8 +9,9 @@ A benchmark text of ``2 * PART_BYTES`` or more is a passage as a whole and also
 over the next.  So a document that quotes ``1.5 * PART_BYTES`` of it in one piece is found.
 
 Case and the kind of blank do not matter.  The edit budget is ``ERROR_RATE`` of the passage.
-Benchmark texts are the query set: they go to the documents in blocks of at most ``BLOCK_BYTES``,
-one pass over the documents for each block.  A null or empty document holds no passage.  Null
+Benchmark texts are the query set: they go to the documents in blocks of at most ``BLOCK_BYTES``, parts
+included, or one longer text.  Each block takes one pass over the documents.  If there are several, the rows found
+are stored block by block, so the driver never holds more than a few blocks.  A null or empty document holds no passage.  Null
 benchmark texts, and those under ``Q`` bytes, which chance alone would match, are not looked for.
 Repeated benchmark rows are found once each, repeated documents each on their own.
 """
@@ -18,7 +19,7 @@ Repeated benchmark rows are found once each, repeated documents each on their ow
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import texts
+from parley.plans.common import work_root
 
 Q = 8
 ERROR_RATE = 0.08
@@ -172,18 +174,29 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"`{key}` {kind}, item_id {item_kind}, start_byte long, end_byte long, edits int, item_start long, item_end long"
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    parts = [source.mapInArrow(_searcher(block, rate), schema) for block in _blocks(benchmark)]
-    return reduce(DataFrame.unionAll, parts) if parts else documents.sparkSession.createDataFrame([], schema)
+    spark = documents.sparkSession
+    blocks = _blocks(benchmark)
+    start = list(islice(blocks, 2))
+    if not start:
+        return spark.createDataFrame([], schema)
+    if len(start) == 1:
+        return source.mapInArrow(_searcher(start[0], rate), schema)
+    folder = work_root(spark, "leaks")
+    for block in chain(start, blocks):
+        source.mapInArrow(_searcher(block, rate), schema).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     block, size = [], 0
     for row in benchmark.filter(F.octet_length("text") >= Q).select("item_id", "text").toLocalIterator():
-        block.append((row["item_id"], plain_bytes(row["text"])))
-        size += len(block[-1][1])
-        if size >= BLOCK_BYTES:
+        data = plain_bytes(row["text"])
+        more = sum(high - low for low, high in pieces(data))
+        if block and size + more > BLOCK_BYTES:
             yield block
             block, size = [], 0
+        block.append((row["item_id"], data))
+        size += more
     if block:
         yield block
 

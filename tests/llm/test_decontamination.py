@@ -64,6 +64,30 @@ def test_half_of_a_long_text_is_found_and_said_where(spark):
     assert sum(r.end_byte - r.start_byte for r in found if r.doc_id == 0) > len(half.encode()) - 1.5 * leaks.PART_BYTES
 
 
+def test_each_block_is_searched_before_the_next_but_one_is_fetched(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK_BYTES", 300)
+    items = [prose(30) for _ in range(8)]
+    events, fetch, search = [], leaks._blocks, leaks._searcher
+
+    def blocks(benchmark):
+        for block in fetch(benchmark):
+            assert len(block) == 1 or sum(len(text) for _, text in block) <= 300
+            events.append("fetched")
+            yield block
+
+    def searcher(block, rate):
+        events.append("searched")
+        return search(block, rate)
+
+    monkeypatch.setattr(leaks, "_blocks", blocks)
+    monkeypatch.setattr(leaks, "_searcher", searcher)
+    found = leaks.find_passages(documents(spark, items), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    # Every block has its rows stored by now; the plan that reads them holds no search.
+    assert "MapInArrow" not in found._jdf.queryExecution().toString() and events.count("fetched") > 3
+    assert events[:4] == ["fetched", "fetched", "searched", "searched"] and events[4:] == ["fetched", "searched"] * (len(events) // 2 - 2)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(8)]
+
+
 def test_the_case_of_accented_and_other_alphabets_does_not_matter(spark):
     items = ["éàî çûé " + prose(9) + " œuvré ñandú", "добрый день всем " + "жизнь прекрасна сегодня " * 2]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
