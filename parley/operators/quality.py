@@ -60,17 +60,39 @@ def check_messages_in_month(messages: DataFrame, drop_month: str) -> DataFrame:
     return check_drop_in_month(messages.where(in_drop), drop_month)
 
 
-def check_drop_in_month(messages: DataFrame, drop_month: str) -> DataFrame:
-    """``check_messages_in_month`` for messages that are all of one drop."""
+def _outside_month(drop_month: str) -> Column:
+    """Whether a message of a drop has no readable send time in the UTC month before it."""
     year, month = parse_month(drop_month)
     prev_y, prev_m = shift_month(year, month, -1)
-    lo, hi = month_start_seconds(prev_y, prev_m), month_start_seconds(year, month)
     t = F.col(SENT_SECONDS)
-    outside = t.isNull() | (t < F.lit(lo)) | (t >= F.lit(hi))
-    counted = with_sent_seconds(messages).agg(F.count_if(outside).alias("n"))
+    return t.isNull() | (t < F.lit(month_start_seconds(prev_y, prev_m))) | (t >= F.lit(month_start_seconds(year, month)))
+
+
+def check_drop_in_month(messages: DataFrame, drop_month: str) -> DataFrame:
+    """``check_messages_in_month`` for messages that are all of one drop."""
+    counted = with_sent_seconds(messages).agg(F.count_if(_outside_month(drop_month)).alias("n"))
     return counted.select(*_report("messages_in_month", F.lit(0), F.col("n"), F.col("n") == 0))
 
 
+def message_counts(enriched: DataFrame, drop_month: str) -> DataFrame:
+    """What the checks of a drop need of its enriched messages, in one pass: ``messages``, ``outside_month``, ``conversations``."""
+    return enriched.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(_outside_month(drop_month)).alias("outside_month"),
+        F.count_distinct(ORDER_ID).alias("conversations"),
+    )
+
+
+def summary_counts(summary: DataFrame) -> DataFrame:
+    """What the checks need of a summary, in one pass: ``summaries``, ``without_messages``, ``without_opener``."""
+    opener = F.col("first_message_by")
+    return summary.agg(
+        F.count(F.lit(1)).alias("summaries"),
+        F.count_if((F.col("num_messages_courier") == 0) & (F.col("num_messages_customer") == 0)).alias("without_messages"),
+        F.count_if(opener.isNull() | (opener == F.lit(""))).alias("without_opener"),
+    )
+
+
 def check_row_count(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """A step kept every row: ``expected`` rows before it, ``actual`` rows after it."""
     b = before.agg(F.count(F.lit(1)).alias("expected"))

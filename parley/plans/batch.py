@@ -1,15 +1,17 @@
 """The monthly batch: one drop of raw feeds in, a published, checked, catalogued summary out.
 
-Steps, each writing one dataset under ``<lake>/<run_date>/`` (see ``parley.sources.lake``):
+Steps, each writing its datasets under ``<lake>/<run_date>/`` (see ``parley.sources.lake``):
 
 1. ``land``       the drop's raw lines, unchanged, as JSON Lines, one folder per feed
 2. ``parse``      typed messages and orders from the landed lines; invalid lines quarantined
-3. ``enrich``     messages with epoch time, year and month, partitioned by year and month
+3. ``enrich``     messages with epoch time, year and month, partitioned by year and month;
+                  then the checks on messages and orders, before anything is published
 4. ``publish``    the conversation summary as city-partitioned Parquet plus a CSV export
-5. ``gate``       the conversation count gate and the quality checks, after publishing,
-                  stored with the run; a failed gate or required check fails the run
+5. ``gate``       the checks on the summary, the conversation count gate among them
 6. ``inventory``  the lake inventory refreshed for this run date
 
+A failed required check ends the run at its step.  The checks take one pass over each stored dataset.
+
 Later steps read what earlier steps wrote, never the original input, so a run can
 be repeated from its own snapshot.  Every step overwrites its own dataset and
 commits ``_SUCCESS`` last; ``resume=True`` skips steps whose dataset is complete,
@@ -19,10 +21,11 @@ datasets of an uninterrupted run.
 
 from __future__ import annotations
 
-from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from parley import schemas
 from parley.config import INGESTED_AT
@@ -33,20 +36,32 @@ from parley.sources import feeds, lake
 
 GATE_SCHEMA = "expected bigint, actual bigint, passed boolean"
 CHECKS_SCHEMA = f"`check` string, {GATE_SCHEMA}"
+LANDING_SCHEMA = "feed string, files bigint, lines bigint"
 #: Checks whose failure fails a run.  The others are only recorded, since a month may be quiet, messages
 #: may land late and a chat may come from unknown apps alone.
-REQUIRED_CHECKS = ("enrich_row_count", "opener_present")
+REQUIRED_CHECKS = ("enrich_row_count", "opener_present", "conversation_count")
 
 STEPS = ("land", "parse", "enrich", "publish", "gate", "inventory")
 
-_LANDED_SCHEMA = schemas.FEED_LINES  # the landed records keep every column of a line
+#: A run's notes: the drop it is for, and what it landed, stored once all feeds are complete.
+DROP_NOTE = "_drop"
+LANDED = "_landed"
+
+
+def raw_path(lake_root: str, run_date: str, feed: str) -> str:
+    return f"{lake.run_path(lake_root, run_date, lake.RAW)}/{quote(feed, safe='')}"
 
 
-def _landed(spark: SparkSession, lake_root: str, run_date: str) -> DataFrame:
-    path = lake.run_path(lake_root, run_date, lake.RAW)
-    if not lake.is_complete(spark, path):
-        raise FileNotFoundError(f"raw landing is missing or incomplete: {path}")
-    return spark.read.schema(_LANDED_SCHEMA).json(path)
+def feed_of(folder: str) -> str:
+    """The feed whose raw lines a folder of that name holds."""
+    return unquote(folder)
+
+
+def landed_lines(spark: SparkSession, lake_root: str, run_date: str) -> DataFrame:
+    """The raw lines of a run, as landed."""
+    report = lake.read_parquet(spark, lake.run_path(lake_root, run_date, LANDED), LANDING_SCHEMA)
+    paths = [raw_path(lake_root, run_date, r["feed"]) for r in report.collect()]
+    return spark.read.schema(schemas.FEED_LINES).json(paths) if paths else spark.createDataFrame([], schemas.FEED_LINES)
 
 
 def land_raw(feed_lines: DataFrame, lake_root: str, run_date: str, drop_month: str) -> DataFrame:
@@ -58,11 +73,24 @@ def land_raw(feed_lines: DataFrame, lake_root: str, run_date: str, drop_month: s
     The report is computed from the landed copy.
     """
     spark = feed_lines.sparkSession
-    drop = feeds.drop_lines(feed_lines, drop_month)
-    lake.write_json_lines(
-        drop.select(*_LANDED_SCHEMA.fieldNames()), lake.run_path(lake_root, run_date, lake.RAW), ("feed",)
-    )
-    return landing_report(_landed(spark, lake_root, run_date))
+    drop = feeds.drop_lines(feed_lines, drop_month).select(*schemas.FEED_LINES.fieldNames())
+    names = [r["feed"] for r in drop.select("feed").distinct().collect()]
+    for feed in names:
+        lake.write_json_lines(drop.where(F.col("feed") == F.lit(feed)), raw_path(lake_root, run_date, feed))
+    # A feed that only an earlier landing of this date had keeps its folder, without a line.
+    for folder in set(lake.list_children(spark, lake.run_path(lake_root, run_date, lake.RAW))) - {quote(n, safe="") for n in names}:
+        lake.write_json_lines(drop.limit(0), f"{lake.run_path(lake_root, run_date, lake.RAW)}/{folder}")
+    return note_landing(spark, lake_root, run_date, names)
+
+
+def note_landing(spark: SparkSession, lake_root: str, run_date: str, names: list[str]) -> DataFrame:
+    """Count the landed lines of these feeds and store the report, which completes the landing."""
+    path = lake.run_path(lake_root, run_date, LANDED)
+    reports = spark.createDataFrame([], LANDING_SCHEMA)
+    if names:
+        reports = landing_report(spark.read.schema(schemas.FEED_LINES).json([raw_path(lake_root, run_date, n) for n in names]))
+    lake.write_parquet(reports, path)
+    return lake.read_parquet(spark, path, LANDING_SCHEMA)
 
 
 def landing_report(landed: DataFrame) -> DataFrame:
@@ -71,6 +99,19 @@ def landing_report(landed: DataFrame) -> DataFrame:
     )
 
 
+def split_by_drop(feed_lines: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Each drop's lines, the fullest drop first, from one pass over lines of many drops.
+
+    The lines are stored by drop, so a run over one of them reads no other's files.
+    """
+    spark = feed_lines.sparkSession
+    month = F.regexp_extract("fileName", r"^drop=([0-9]{4}-[0-9]{2})/", 1)
+    lake.write_parquet(feed_lines.withColumn("drop_month", month).where("drop_month <> ''"), folder, ("drop_month",))
+    stored = spark.read.schema(StructType([*schemas.FEED_LINES, StructField("drop_month", StringType())])).parquet(folder)
+    drops = stored.groupBy("drop_month").count().orderBy(F.desc("count"), "drop_month").collect()
+    return {r["drop_month"]: spark.read.schema(schemas.FEED_LINES).parquet(f"{folder}/drop_month={r['drop_month']}") for r in drops}
+
+
 def _parsed_paths(lake_root: str, run_date: str) -> dict[str, str]:
     return {
         "messages": lake.run_path(lake_root, run_date, "parsed_messages"),
@@ -87,7 +128,7 @@ def parse_landed(spark: SparkSession, lake_root: str, run_date: str) -> None:
     outputs are then pruned reads of it.  A message's arrival time (``ingestedAt``)
     is the landing time of its line, carried along, so no join is needed.
     """
-    landed = _landed(spark, lake_root, run_date)
+    landed = landed_lines(spark, lake_root, run_date)
     paths = _parsed_paths(lake_root, run_date)
     staging = lake.run_path(lake_root, run_date, "_parsing")
     typed = feeds.checked_lines(landed)
@@ -104,7 +145,7 @@ def parse_landed(spark: SparkSession, lake_root: str, run_date: str) -> None:
 
 def run_batch(
     spark: SparkSession,
-    feed_lines: DataFrame,
+    feed_lines: DataFrame | None,
     lake_root: str,
     run_date: str,
     drop_month: str,
@@ -119,28 +160,26 @@ def run_batch(
     ``stop_after`` ends the run after the named step (to run part of a batch);
     ``resume`` skips steps whose output is complete and newer than its input, so once a
     step is redone all later ones are.  A run date belongs to one drop: a resumed run
-    for another drop month is refused.  The count gate runs
-    after both summary sinks are written and raises ``CheckFailed`` naming both
-    counts when it fails; the written datasets stay, as the run's evidence.
-    The checks named in ``required_checks`` do the same.
+    for another drop month is refused.  ``feed_lines`` may be None where the drop has landed.
+    A check named in ``required_checks`` that fails raises ``CheckFailed`` naming both
+    counts; the datasets written so far stay, as the run's evidence.  Checks on
+    messages and orders run before publishing, those on the summary after both sinks are written.
     ``enforce_gate=False`` records all outcomes without stopping (for backfills
     that must finish every month and review the gates afterwards).
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     paths = _parsed_paths(lake_root, run_date)
-    raw_path = lake.run_path(lake_root, run_date, lake.RAW)
+    landed_path = lake.run_path(lake_root, run_date, LANDED)
     enriched_path = lake.run_path(lake_root, run_date, lake.ENRICHED)
     summary_path = lake.run_path(lake_root, run_date, lake.SUMMARY)
     csv_path = lake.run_path(lake_root, run_date, lake.SUMMARY_CSV)
 
-    drop_path = lake.run_path(lake_root, run_date, "_drop")
-    if resume and lake.is_complete(spark, drop_path):
-        held = spark.read.schema("value string").text(drop_path).first()["value"]
-        if held != drop_month:
-            raise ValueError(f"run date {run_date} holds the drop {held}, not {drop_month}")
-    else:
-        spark.createDataFrame([(drop_month,)], "value string").coalesce(1).write.mode("overwrite").text(drop_path)
+    held = lake.read_note(spark, lake.run_path(lake_root, run_date, DROP_NOTE)) if resume else None
+    if held is None:
+        lake.write_note(spark, lake.run_path(lake_root, run_date, DROP_NOTE), drop_month)
+    elif held != drop_month:
+        raise ValueError(f"run date {run_date} holds the drop {held}, not {drop_month}")
     newest_input = 0 if resume else None
 
     def done(*ps: str) -> bool:
@@ -154,7 +193,11 @@ def run_batch(
     def stop(step: str) -> bool:
         return stop_after == step
 
-    if not done(raw_path):
+    def enforce(report: DataFrame) -> None:
+        if enforce_gate:
+            quality.enforce(report.where(F.col("check").isin(*required_checks)))
+
+    if not done(landed_path):
         land_raw(feed_lines, lake_root, run_date, drop_month)
     if stop("land"):
         return _maybe_summary(spark, summary_path)
@@ -167,6 +210,8 @@ def run_batch(
     if not done(enriched_path):
         messages = lake.read_parquet(spark, paths["messages"], schemas.MESSAGES)
         lake.write_parquet(enrich_messages(messages), enriched_path, ("year", "month"))
+    message_checks, conversations = _message_checks(spark, lake_root, run_date, drop_month)
+    enforce(_store_checks(spark, lake_root, run_date, message_checks))
     if stop("enrich"):
         return _maybe_summary(spark, summary_path)
 
@@ -182,12 +227,7 @@ def run_batch(
     if stop("publish"):
         return published
 
-    gate_path = lake.run_path(lake_root, run_date, lake.GATE)
-    lake.write_parquet(quality.conversation_count_gate(enriched, published), gate_path)
-    checks = run_checks(spark, lake_root, run_date, drop_month)
-    if enforce_gate:
-        quality.enforce(lake.read_parquet(spark, gate_path, GATE_SCHEMA))
-        quality.enforce(checks.where(F.col("check").isin(*required_checks)))
+    enforce(_store_checks(spark, lake_root, run_date, message_checks + _summary_checks(spark, lake_root, run_date, conversations)))
     if stop("gate"):
         return published
 
@@ -195,24 +235,47 @@ def run_batch(
     return published
 
 
-def run_checks(spark: SparkSession, lake_root: str, run_date: str, drop_month: str) -> DataFrame:
-    """Check the datasets that a run has stored; the report is stored with them and returned."""
+def _message_checks(spark: SparkSession, lake_root: str, run_date: str, drop_month: str) -> tuple[list[tuple], int]:
+    """(check, expected, actual) for a run's stored messages and orders, and the number of its conversations."""
     paths = _parsed_paths(lake_root, run_date)
-    messages = lake.read_parquet(spark, paths["messages"], schemas.MESSAGES)
-    orders = lake.read_parquet(spark, paths["orders"], schemas.ORDERS)
     enriched = lake.read_parquet(spark, lake.run_path(lake_root, run_date, lake.ENRICHED), schemas.ENRICHED_MESSAGES)
-    summary = lake.read_summary(spark, lake.run_path(lake_root, run_date, lake.SUMMARY))
-    reports = [
-        quality.check_not_empty({"messages_not_empty": enriched, "orders_not_empty": orders, "summary_not_empty": summary}),
-        quality.check_drop_in_month(enriched, drop_month),
-        quality.check_enrich_row_count(messages, enriched),
-        quality.check_summary_has_messages(summary),
-        quality.check_opener_present(summary),
-        quality.conversation_count_gate(enriched, summary).withColumn("check", F.lit("conversation_count")),
+    counts = quality.message_counts(enriched, drop_month).first()
+    has_orders = not lake.read_parquet(spark, paths["orders"], schemas.ORDERS).isEmpty()
+    checks = [
+        ("messages_not_empty", 1, min(1, counts["messages"])),
+        ("orders_not_empty", 1, int(has_orders)),
+        ("enrich_row_count", lake.read_parquet(spark, paths["messages"], schemas.MESSAGES).count(), counts["messages"]),
+        ("messages_in_month", 0, counts["outside_month"]),
+    ]
+    return checks, counts["conversations"]
+
+
+def _summary_checks(spark: SparkSession, lake_root: str, run_date: str, conversations: int) -> list[tuple]:
+    """(check, expected, actual) for a run's published summary."""
+    counts = quality.summary_counts(lake.read_summary(spark, lake.run_path(lake_root, run_date, lake.SUMMARY))).first()
+    return [
+        ("summary_not_empty", 1, min(1, counts["summaries"])),
+        ("has_messages", 0, counts["without_messages"]),
+        ("opener_present", 0, counts["without_opener"]),
+        ("conversation_count", conversations, counts["summaries"]),
     ]
+
+
+def _store_checks(spark: SparkSession, lake_root: str, run_date: str, checks: list[tuple]) -> DataFrame:
+    """Store the outcomes known so far with the run, the count gate also on its own, and return the report."""
     path = lake.run_path(lake_root, run_date, lake.CHECKS)
-    lake.write_parquet(reduce(DataFrame.unionByName, reports), path)
-    return lake.read_parquet(spark, path, CHECKS_SCHEMA)
+    rows = [(name, expected, actual, expected == actual) for name, expected, actual in checks]
+    lake.write_parquet(spark.createDataFrame(rows, CHECKS_SCHEMA).coalesce(1), path)
+    report = lake.read_parquet(spark, path, CHECKS_SCHEMA)
+    if rows[-1][0] == "conversation_count":
+        lake.write_parquet(spark.createDataFrame([rows[-1][1:]], GATE_SCHEMA).coalesce(1), lake.run_path(lake_root, run_date, lake.GATE))
+    return report
+
+
+def run_checks(spark: SparkSession, lake_root: str, run_date: str, drop_month: str) -> DataFrame:
+    """Check the datasets that a finished run has stored; the report is stored with them and returned."""
+    checks, conversations = _message_checks(spark, lake_root, run_date, drop_month)
+    return _store_checks(spark, lake_root, run_date, checks + _summary_checks(spark, lake_root, run_date, conversations))
 
 
 def _maybe_summary(spark: SparkSession, path: str) -> DataFrame:

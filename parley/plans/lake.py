@@ -19,7 +19,7 @@ from parley.operators import conversations as conv
 from parley.operators.enrich import ENRICH_MESSAGES_SQL
 from parley.operators.enrich import dedup_messages as _dedup
 from parley.operators.enrich import enrich_messages as _enrich
-from parley.plans import batch
+from parley.plans import batch, erasure
 from parley.plans.common import busiest_drop_month, work_root
 from parley.sources import feeds, lake
 from parley.sources.tables import read_feed_lines, read_messages, read_orders
@@ -144,14 +144,11 @@ CONCURRENT_RUNS = 4
 
 def _batch_lake(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
     """A lake holding the monthly run of every feed drop, and the drops, busiest first."""
-    lines = read_feed_lines(spark, tables_dir)
-    month = F.regexp_extract(F.col("fileName"), r"^drop=([0-9]{4}-[0-9]{2})/", 1)
-    by_month = lines.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("n")).where(F.col("m") != "")
-    drops = [r["m"] for r in by_month.orderBy(F.col("n").desc(), F.col("m")).collect()]
+    drops = batch.split_by_drop(read_feed_lines(spark, tables_dir), f"{work_root(spark, 'drops')}/lines")
     root = work_root(spark, "lake")
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
-        list(pool.map(lambda d: batch.run_batch(spark, lines, root, run_date_of(d), d, enforce_gate=False), drops))
-    return root, drops
+        list(pool.map(lambda d: batch.run_batch(spark, drops[d], root, run_date_of(d), d, enforce_gate=False), drops))
+    return root, list(drops)
 
 
 def monthly_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,6 +199,16 @@ def update_lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.update_inventory(spark, root, run_date_of(chosen[0]))
 
 
+def erase_customer_from_lake(spark: SparkSession, tables_dir: str, customer: int | None = None) -> DataFrame:
+    """Erase a customer, by default the one with most messages, from a lake of every drop's run."""
+    root, drops = _batch_lake(spark, tables_dir)
+    if customer is None:
+        customer = erasure.most_active_customer(spark, root)
+    if customer is None:
+        return spark.createDataFrame([(d, 0, 0, 0) for d in drops], erasure.REPORT_SCHEMA)
+    return erasure.erase_customer(spark, root, customer)
+
+
 # Reference SQL (DuckDB) for the jobs above whose result SQL can state.
 _BUSIEST_FEED_DROP_SQL = """
 SELECT regexp_extract(fileName, '^drop=([0-9]{4}-[0-9]{2})/', 1) AS m FROM feed_lines

@@ -2,7 +2,7 @@
 
 Layout, one folder per run date (the date a run is for, passed in, never "today")::
 
-    <lake>/<run_date>/initial_datasets/feed=<feed>/            raw feed lines, JSON Lines
+    <lake>/<run_date>/initial_datasets/<feed>/                 raw feed lines, JSON Lines
     <lake>/<run_date>/parsed_messages/  parsed_orders/         typed valid lines
     <lake>/<run_date>/quarantine/                              invalid lines with a reason
     <lake>/<run_date>/customer_courier_chat_messages_enhanced/year=Y/month=M/
@@ -10,9 +10,10 @@ Layout, one folder per run date (the date a run is for, passed in, never "today"
     <lake>/<run_date>/customer_courier_conversations/city_code=C/
     <lake>/<run_date>/customer_courier_conversations.csv/
     <lake>/<run_date>/conversation_count_gate/                 the gate's report
-    <lake>/<run_date>/quality_checks/                          the other checks' report
+    <lake>/<run_date>/quality_checks/                          the report of all checks
     <lake>/_inventory/run_date=D/                               the lake inventory table
 
+Names that begin with an underscore are a run's own notes, which readers and the inventory skip.
 Every write replaces its dataset (``mode('overwrite')``), so a rerun for the same
 run date is idempotent and other run dates are untouched.  Spark's commit protocol
 writes ``_SUCCESS`` only after a dataset is complete; ``is_complete`` checks it,
@@ -119,6 +120,16 @@ def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     writer.json(path)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store one line of text, such as the drop that a run is for."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The stored line, or None when there is none or it was never completed."""
+    return spark.read.text(path).first()["value"] if is_complete(spark, path) else None
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 

@@ -140,7 +140,7 @@ def test_resumed_run_equals_uninterrupted_run(spark, data_root, scratch):
     assert files(whole) == files(parted)
     # Repeating a finished run changes nothing.
     assert rows(batch.run_batch(spark, lines, parted, "2024-06-01", drop, enforce_gate=False)) == expected
-    landed = batch.landing_report(spark.read.schema(schemas.FEED_LINES).json(lake.run_path(parted, "2024-06-01", lake.RAW)))
+    landed = batch.landing_report(batch.landed_lines(spark, parted, "2024-06-01"))
     assert sum(r.lines for r in landed.collect()) == lines.where(f"fileName LIKE 'drop={drop}/%'").count()
 
 
@@ -188,6 +188,42 @@ def test_a_run_stores_its_checks_and_fails_on_required_ones(spark, data_root, sc
         batch.run_batch(spark, lines, scratch, "2030-01-01", "2030-01", required_checks=("summary_not_empty",))
 
 
+def test_lost_rows_stop_a_run_before_it_publishes(spark, data_root, scratch, monkeypatch):
+    lines, drop = _feed_drop(spark, data_root)
+    monkeypatch.setattr(batch, "enrich_messages", lambda messages: enrich_messages(messages).limit(5))
+    with pytest.raises(CheckFailed, match="enrich_row_count"):
+        batch.run_batch(spark, lines, scratch, "2024-06-01", drop)
+    assert not lake.exists(spark, lake.run_path(scratch, "2024-06-01", lake.SUMMARY))
+    stored = spark.read.parquet(lake.run_path(scratch, "2024-06-01", lake.CHECKS))
+    assert {r["check"] for r in stored.collect()} == {"messages_not_empty", "orders_not_empty", "enrich_row_count", "messages_in_month"}
+
+
+def test_raw_lines_land_in_a_plain_folder_per_feed(spark, scratch):
+    import datetime as dt
+
+    # Made-up lines with characters that JSON escapes, one of them in a feed that the next landing lacks.
+    def lines(*rows):
+        return spark.createDataFrame([(k, "drop=2024-02/a.json", feed, dt.datetime(2024, 2, 1), line) for k, (feed, line) in enumerate(rows)], schemas.FEED_LINES)
+
+    first = [("orders", '{"a": "\\u00e9"},'), ("orders", ' \t"\\'), ("messages", ""), ("odd/feed", "x")]
+    report = batch.land_raw(lines(*first), scratch, "2024-02-01", "2024-02")
+    assert {tuple(r) for r in report.collect()} == {("orders", 1, 2), ("messages", 1, 1), ("odd/feed", 1, 1)}
+    assert {"orders", "messages"} < set(os.listdir(lake.run_path(scratch, "2024-02-01", lake.RAW)))
+    assert sorted((r.feed, r.line) for r in batch.landed_lines(spark, scratch, "2024-02-01").collect()) == sorted(first)
+    assert {tuple(r) for r in batch.land_raw(lines(*first[:3]), scratch, "2024-02-01", "2024-02").collect()} == {("orders", 1, 2), ("messages", 1, 1)}
+    assert batch.landed_lines(spark, scratch, "2024-02-01").count() == 3
+    assert batch.land_raw(lines(), scratch, "2024-02-01", "2024-02").count() == 0
+
+
+def test_a_run_reads_only_the_files_of_its_drop(spark, data_root, scratch):
+    lines = read_feed_lines(spark, os.path.join(data_root, "sf0.001"))
+    drops = batch.split_by_drop(lines, f"{scratch}/drops")
+    assert sum(d.count() for d in drops.values()) == lines.where("fileName LIKE 'drop=%'").count() and len(drops) > 1
+    for month, drop in drops.items():
+        assert {f"drop_month={month}" in name for name in drop.inputFiles()} == {True}
+        assert drop.schema == lines.schema
+
+
 def test_intermediate_tables_are_kept_on_request(spark, data_root, scratch):
     lines, drop = _feed_drop(spark, data_root)
     batch.run_batch(spark, lines, scratch, "2024-06-01", drop, keep_intermediates=True, enforce_gate=False)
