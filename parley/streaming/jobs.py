@@ -208,18 +208,27 @@ def _alert_firsts(batch: DataFrame) -> DataFrame:
 
 
 FIRSTS_SCHEMA = "orderId bigint, fromId bigint, first struct<t: bigint, id: bigint>"
+ALERTS_SCHEMA = "order_id bigint, first_message_at bigint, opener_from_id bigint, raised boolean"
 
 
-def start_unanswered_alerts(stream: DataFrame, root: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep what the alerts on unanswered conversations need current as messages arrive.
+def start_unanswered_alerts(stream: DataFrame, root: str, checkpoint: str, window: int = REPLY_WINDOW_SECONDS, trigger=None) -> StreamingQuery:
+    """Raise an alert for each conversation without a reply within ``window`` seconds of its first message.
 
-    Each micro-batch stores each sender's first message per conversation.  A reply may
-    arrive months late, so alerts are a view of the current state (``alerts_result``): a
-    late reply removes its conversation's alert, and no alert appears twice.
+    Each micro-batch stores each sender's first message per conversation, decides the conversations it has messages of
+    anew, and adds what changed to the table ``<root>/alerts``: an alert is raised once, and withdrawn once
+    should a reply turn up that was sent in time.  If an earlier first message turns up, the alert is raised again with it.
+    Earlier messages and alerts are looked up within the batch's range of order ids, which grow with time.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(_alert_firsts(batch), f"{root}/firsts", batch_id)
+        spark = batch.sparkSession
+        state.write_batch(_alert_firsts(batch).sort(ORDER_ID), f"{root}/firsts", batch_id)
+        stored = state.read_batches(spark, f"{root}/firsts", FIRSTS_SCHEMA, before=batch_id + 1)
+        arrived = state.read_batches(spark, f"{root}/firsts", FIRSTS_SCHEMA, before=batch_id + 1, since=batch_id).select(ORDER_ID)
+        bounds = arrived.agg(F.min(ORDER_ID).alias("lo"), F.max(ORDER_ID).alias("hi")).first()
+        known = stored.where(F.col(ORDER_ID).between(bounds["lo"], bounds["hi"])).join(arrived.distinct(), ORDER_ID, "left_semi")
+        raised = alerts_result(spark, root, before=batch_id).where(F.col("order_id").between(bounds["lo"], bounds["hi"]))
+        state.write_batch(_changed_alerts(_decided(known, window), raised).sort("order_id"), f"{root}/alerts", batch_id)
 
     return (
         stream.writeStream.foreachBatch(per_batch)
@@ -229,12 +238,11 @@ def start_unanswered_alerts(stream: DataFrame, root: str, checkpoint: str, trigg
     )
 
 
-def alerts_result(spark, root: str, window: int = REPLY_WINDOW_SECONDS) -> DataFrame:
-    """Conversations without a reply within ``window`` seconds, by all messages so far.
+def _decided(stored: DataFrame, window: int) -> DataFrame:
+    """Each conversation's first message and whether it was ``answered`` in time, by the senders' first messages.
 
     The opener is the earliest message by time, then id, whichever order messages arrived in.
     """
-    stored = state.read_batches(spark, f"{root}/firsts", FIRSTS_SCHEMA)
     firsts = stored.groupBy(ORDER_ID, "fromId").agg(F.min("first").alias("first"))
     opener = F.first(F.struct(F.col("fromId").alias("from_id"), F.col("first.t").alias("t"))).over(
         Window.partitionBy(ORDER_ID).orderBy("first", "fromId")
@@ -245,12 +253,29 @@ def alerts_result(spark, root: str, window: int = REPLY_WINDOW_SECONDS) -> DataF
         & (F.col("fromId") != F.col("opener.from_id"))
         & (F.col("first.t") <= F.col("opener.t") + window)
     )
-    decided = firsts.withColumn("opener", opener).groupBy(F.col(ORDER_ID).alias("order_id")).agg(
+    return firsts.withColumn("opener", opener).groupBy(F.col(ORDER_ID).alias("order_id")).agg(
         F.min("opener.t").alias("first_message_at"),
         F.min("opener.from_id").alias("opener_from_id"),
         F.max(answered_in_time).alias("answered"),
     )
-    return decided.where(~F.col("answered")).drop("answered")
+
+
+def _changed_alerts(decided: DataFrame, raised: DataFrame) -> DataFrame:
+    """Alerts to raise, and those to withdraw, for conversations decided anew, given the alerts that stand."""
+    standing = raised.select("order_id", F.struct("first_message_at", "opener_from_id").alias("standing"))
+    now = F.struct("first_message_at", "opener_from_id")
+    changed = F.when(F.col("answered"), F.col("standing").isNotNull()).otherwise(~F.col("standing").eqNullSafe(now))
+    kept = F.when(F.col("answered"), F.col("standing")).otherwise(now)
+    return decided.join(standing, "order_id", "left").where(changed).select("order_id", kept.alias("alert"), (~F.col("answered")).alias("raised")).select(
+        "order_id", "alert.*", "raised"
+    )
+
+
+def alerts_result(spark, root: str, before: int | None = None) -> DataFrame:
+    """The alerts that stand: the latest word on each conversation, where that is an alert."""
+    events = state.read_batches(spark, f"{root}/alerts", ALERTS_SCHEMA, before, keep_batch=True)
+    last = events.groupBy("order_id").agg(F.max_by(F.struct("first_message_at", "opener_from_id", "raised"), "batch").alias("alert"))
+    return last.where("alert.raised").select("order_id", "alert.first_message_at", "alert.opener_from_id")
 
 
 # Reference SQL (DuckDB) for the streams' final content, over the table chat_messages.

@@ -18,10 +18,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, columns: str, before: int | None = None) -> DataFrame:
-    """All rows of the table, or those of batches before ``before`` (read by partition)."""
+def read_batches(
+    spark: SparkSession, root: str, columns: str, before: int | None = None, since: int = 0, keep_batch: bool = False
+) -> DataFrame:
+    """All rows of the table, or those of batches from ``since`` on and before ``before`` (read by partition)."""
     schema = f"{columns}, batch bigint"
-    if not lake.exists(spark, root):
-        return spark.createDataFrame([], schema).drop("batch")
-    rows = spark.read.schema(schema).parquet(root)
-    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    rows = spark.read.schema(schema).parquet(root) if lake.exists(spark, root) else spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    if since:
+        rows = rows.where(F.col("batch") >= since)
+    return rows if keep_batch else rows.drop("batch")

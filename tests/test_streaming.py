@@ -91,6 +91,11 @@ def test_stream_alerts(spark, data_root, arrivals, tmp_path):
     out = jobs.alerts_result(spark, root)
     assert out.count() == out.select("order_id").distinct().count()
     assert_same_rows(out, jobs.UNANSWERED_ALERTS_SQL, os.path.join(data_root, FOLDER))
+    # No alert was raised twice in a row, and none withdrawn that did not stand.
+    events = {}
+    for r in spark.read.parquet(f"{root}/alerts").orderBy("batch").collect():
+        events.setdefault(r.order_id, []).append((r.raised, r.first_message_at, r.opener_from_id))
+    assert all(a != b and (a[0] or b[0]) for told in events.values() for a, b in zip([(False, None, None), *told], told))
 
 
 def test_alert_goes_when_a_reply_arrives_months_late(spark, tmp_path):
@@ -105,6 +110,7 @@ def test_alert_goes_when_a_reply_arrives_months_late(spark, tmp_path):
         spark.sql(f"SELECT * FROM VALUES ({row}) AS t({names})").to(schemas.MESSAGES).write.mode("append").parquet(landing)
         jobs.start_unanswered_alerts(jobs.message_stream(spark, landing), root, str(tmp_path / "ckpt")).awaitTermination()
         assert jobs.alerts_result(spark, root).count() == alerts
+    assert [r.raised for r in spark.read.parquet(f"{root}/alerts").orderBy("batch").collect()] == [True, False]
 
 
 @pytest.mark.parametrize("name", ["stream_enrich_messages", "stream_conversation_summary", "stream_dedup_messages", "stream_monthly_counts_with_watermark", "stream_unanswered_alerts"])
