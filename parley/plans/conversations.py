@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import conversations as conv
 from parley.operators import diagnostics as diag
-from parley.operators import reports, service
+from parley.operators import reports, service, workload
 from parley.operators.enrich import enrich_messages as _enrich
 from parley.sources.tables import read_messages, read_orders
 
@@ -208,3 +208,19 @@ def courier_reply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_summary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.published_summary_corrections(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
+
+
+def concurrent_chats_per_courier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.concurrent_chats_per_courier(read_messages(spark, tables_dir))
+
+
+def reply_survival_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.reply_survival_by_city(read_messages(spark, tables_dir), read_orders(spark, tables_dir))
+
+
+def expected_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.expected_late_messages(read_messages(spark, tables_dir))
+
+
+def chat_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.chat_load_anomalies(read_messages(spark, tables_dir))
