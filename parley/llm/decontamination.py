@@ -239,6 +239,6 @@ def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns, that hold no benchmark passage."""
-    leaking = find_passages(documents, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return documents.join(leaking, F.col("doc_id") == F.col("leaking_id"), "left_anti")
+    """The documents, all columns whatever their names, that hold no benchmark passage."""
+    leaking = find_passages(documents, benchmark).select("doc_id").distinct()
+    return documents.join(leaking, "doc_id", "left_anti").select(*documents.columns)

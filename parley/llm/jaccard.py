@@ -276,6 +276,6 @@ def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents, all columns, without those that have a smaller one in their component."""
-    later = similar_documents(documents).filter("component_id < doc_id").select(F.col("doc_id").alias("later_id"))
-    return documents.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    """The documents, all columns whatever their names, without those that have a smaller one in their component."""
+    later = similar_documents(documents).filter("component_id < doc_id").select("doc_id")
+    return documents.join(later, "doc_id", "left_anti").select(*documents.columns)

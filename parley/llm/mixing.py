@@ -70,30 +70,46 @@ def repetition_rates(amounts: DataFrame, targets: DataFrame) -> DataFrame:
     return listed.crossJoin(F.broadcast(total)).select("source", F.coalesce(rate, F.lit(1.0)).alias("rate"))
 
 
-def mixed(documents: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The documents, repeated by their source's rate and shuffled, with ``copy`` (from 0) and ``rate``."""
+def repeated(documents: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """Each document as one column ``record``, repeated by its source's rate and shuffled, with ``copy`` (from 0) and ``rate``."""
     rates = rates.select(F.col("source").alias("rated_source"), "rate", F.greatest(F.ceil(F.col("rate") / RATE_OF_ONE_DRAW), F.lit(1)).cast("int").alias("draws"))
     rates = rates.withColumn("chances", cumulative_poisson(F.col("rate") / F.col("draws")))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    columns = [c for c in documents.columns if c not in ("copy", "rate")]
-    rated = documents.select(*columns).join(rates, F.col(source).eqNullSafe(F.col("rated_source")), "left")
+    records = documents.select(F.struct("*").alias("record"), F.col(key).alias("key"), F.col(source).alias("source"))
+    rated = records.join(rates, F.col("source").eqNullSafe(F.col("rated_source")), "left")
     draws = F.sequence(F.lit(1), F.col("draws"))
-    drawn = F.aggregate(draws, F.lit(0), lambda total, n: total + poisson_quantile(F.col("chances"), uniform(seed, n, key)))
-    repeated = rated.select(*columns, F.coalesce("rate", F.lit(1.0)).alias("rate"), F.coalesce(drawn, F.lit(1)).alias("copies")).filter("copies > 0")
-    copies = repeated.select(*columns, "rate", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    drawn = F.aggregate(draws, F.lit(0), lambda total, n: total + poisson_quantile(F.col("chances"), uniform(seed, n, "key")))
+    counted = rated.select("record", "key", F.coalesce("rate", F.lit(1.0)).alias("rate"), F.coalesce(drawn, F.lit(1)).alias("copies")).filter("copies > 0")
+    copies = counted.select("record", "key", "rate", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     # Rows go to a partition and a place in it by the same hash, so copies and sources are spread evenly.
-    order = copies.withColumn("place", F.xxhash64(F.lit(seed), key, "copy"))
-    return order.repartition("place").sortWithinPartitions("place").drop("place")
+    order = copies.withColumn("place", F.xxhash64(F.lit(seed), "key", "copy"))
+    return order.repartition("place").sortWithinPartitions("place").select("record", "copy", "rate")
 
 
-def to_flattened_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
-    """``mixed`` with targets that lift small sources; the amounts are counted once and stored."""
+def mixed(documents: DataFrame, rates: DataFrame, seed: int = 17, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The columns of the mix of ``repeated``, with ``rate`` and ``copy`` in the place of any the documents had."""
+    own = [F.col("record")[c].alias(c) for c in documents.columns if c not in ("copy", "rate")]
+    return repeated(documents, rates, seed, key, source).select(*own, "rate", "copy")
+
+
+def flattened_rates(documents: DataFrame) -> DataFrame:
+    """Rates that lift small sources; the amounts they rest on are counted once and stored."""
     spark = documents.sparkSession
     folder = work_root(spark, "mixing")
     source_amounts(documents).write.parquet(f"{folder}/amounts")
     amounts = spark.read.parquet(f"{folder}/amounts")
-    return mixed(documents, repetition_rates(amounts, flattened_targets(amounts)), seed)
+    return repetition_rates(amounts, flattened_targets(amounts))
+
+
+def to_flattened_sources(documents: DataFrame, seed: int = 17) -> DataFrame:
+    """``mixed`` with targets that lift small sources."""
+    return mixed(documents, flattened_rates(documents), seed)
+
+
+def only_documents(documents: DataFrame, seed: int = 17) -> DataFrame:
+    """The same mix with the columns of the documents alone, whatever their names."""
+    return repeated(documents, flattened_rates(documents), seed).select("record.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ every score is the share of toxic labels (0 without labels).
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log
 
 import ahocorasick
@@ -95,6 +97,15 @@ def _features() -> tuple[Column, Column]:
     return F.log1p("toxic_weight"), F.log1p(F.lit(100.0) * F.col("toxic_weight") / F.greatest("n_folded", F.lit(1)))
 
 
+def _outside(hits: list[tuple[int, int, float]], excepted: list[tuple[int, int]]) -> list[tuple[int, int, float]]:
+    """The hits (start, end, weight) that do not lie within one of the excepted places."""
+    excepted = sorted(excepted)
+    starts = [start for start, _ in excepted]
+    # How far the exceptions that begin up to each one reach.
+    reach = [0, *accumulate((end for _, end in excepted), max)]
+    return [hit for hit in hits if hit[1] > reach[bisect_right(starts, hit[0])]]
+
+
 def match_lexicon(documents: DataFrame, text: str, weights: dict[str, float], exceptions: tuple[str, ...] = EXCEPTION_PHRASES) -> DataFrame:
     """Replaces a text column by ``toxic_weight`` (summed over matches), ``toxic_matches`` and ``n_folded``.
 
@@ -126,7 +137,7 @@ def match_lexicon(documents: DataFrame, text: str, weights: dict[str, float], ex
                     else:
                         hits.append((start, end, weight))
                 if excepted:
-                    hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b in excepted)]
+                    hits = _outside(hits, excepted)
                 found.append((sum(h[2] for h in hits), len(hits), len(body)))
             weight, matches, length = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -225,7 +236,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The documents, all columns, whose text scores below 0.5."""
-    plain = documents.withColumn("scored_text", F.col("text"))
-    found = match_lexicon(plain, "scored_text", lexicon.weights)
-    return found.filter(lexicon.score() < 0.5).select(*documents.columns)
+    """The documents, all columns whatever their names, whose text scores below 0.5."""
+    rows = documents.select(F.struct("*").alias("record"), F.col("text").alias("scored_text"))
+    return match_lexicon(rows, "scored_text", lexicon.weights).filter(lexicon.score() < 0.5).select("record.*")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -87,5 +88,13 @@ def test_labels_reach_mentions_many_links_away(spark):
     assert row.n_phone == 1 and row.spans.count("phone") == 152
 
 
+def test_long_numbers_are_read_in_linear_time():
+    # Made-up texts of a million characters; reading a number anew from each digit would take hours.
+    for text in ("1" * 1_000_000, "1." * 500_000, ("1" * 100_000 + ".") * 10, "+1 " * 300_000, "a@" * 500_000):
+        started = time.perf_counter()
+        pii.base_spans(text)
+        assert time.perf_counter() - started < 20
+
+
 def test_no_documents(spark):
     assert pii.find_personal_data(documents(spark, [])).count() == 0

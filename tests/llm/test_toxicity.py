@@ -30,6 +30,13 @@ def test_disguises_exceptions_and_odd_texts(spark):
     assert found == {0: 2, 1: 2, 2: 2, 3: 2, 4: 2, 5: 0, 6: 1, 7: 0, 8: 0, 9: 0, 10: 0, 11: 2}
 
 
+def test_many_exceptions_take_linear_time():
+    excepted = [(10 * k, 10 * k + 9) for k in range(100_000)] + [(5, 30)]
+    hits = [(10 * k + d, 10 * k + d + 4, 1.0) for k in range(100_000) for d in (0, 7)]
+    left = toxicity._outside(hits, excepted)
+    assert left == [h for h in hits if h[0] % 10 == 7 and not 5 <= h[0] <= 26]
+
+
 def test_folding_is_the_same_in_a_column_and_for_a_word(spark):
     word = "".join(toxicity.LOOKALIKES.values()) + "ABCxyzß"
     assert spark.range(1).select(toxicity.folded(F.lit(word))).first()[0] == toxicity._fold(word)
