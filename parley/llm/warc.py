@@ -41,7 +41,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 ARCHIVE_SCHEMA = "archive string, records long"
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
 RECORD_SCHEMA = (
-    "record_key long, target_uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    "record_key long, target_uri string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, record_id string"
 )
 
 
@@ -61,10 +61,15 @@ def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_LEAST_BYTES) -> D
         .filter("copies > 1 AND stored_key IS NOT NULL")
         .drop("copies")
     )
+    # Which record refers to which is settled on keys and digests.  Payloads then meet it by both, so that a
+    # payload that half of all pages share does not go to one task.
     other = ~F.col("record_key").eqNullSafe(F.col("stored_key"))
-    return pages.join(repeated, "payload_digest", "left").select(
-        "record_key", "target_uri", "payload", "payload_digest", F.when(other, F.col("stored_key")).alias("refers_to")
+    revisits = (
+        pages.select("record_key", "payload_digest").distinct().join(repeated, "payload_digest").filter(other)
+        .select(F.col("record_key").alias("key"), F.col("payload_digest").alias("digest"), F.col("stored_key").alias("refers_to"))
     )
+    same = F.col("record_key").eqNullSafe(F.col("key")) & (F.col("payload_digest") == F.col("digest"))
+    return pages.join(revisits, same, "left").select("record_key", "target_uri", "payload", "payload_digest", "refers_to")
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -179,7 +184,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     index.append((name, offset, length, fields["warc-record-id"], fields["warc-type"]))
                     offset += length
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*index), (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
+                [pa.array(x, kind) for x, kind in zip(zip(*index) if index else [()] * 5, (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                 ["archive", "offset", "length", "record_id", "record_type"],
             )
 
@@ -187,17 +192,35 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _key(record_id: str | None) -> int | None:
-    digits = (record_id or "").strip("<>").removeprefix(KEY_URN)
-    return int(digits) if digits else None
+    """The record key within an id that ``write_archives`` gave; None for ids of other writers."""
+    name = (record_id or "").strip("<>")
+    digits = name.removeprefix(KEY_URN)
+    return int(digits) if name.startswith(KEY_URN) and digits else None
+
+
+def _payload(fields: dict[str, str], block: bytes) -> tuple[int | None, str | None, bytes | None]:
+    """Size, SHA-1 and bytes of a record's payload: the body of an HTTP message, or the whole block of other records."""
+    stream, http = io.BytesIO(block), {}
+    if fields.get("content-type", "").startswith("application/http"):
+        _, http = _fields(stream) or (b"", {})
+    if fields["warc-type"] == "revisit":
+        size, (algorithm, _, digest) = http.get("content-length", ""), fields.get("warc-payload-digest", "").partition(":")
+        return int(size) if size.isdigit() else None, base64.b32decode(digest).hex() if algorithm == "sha1" else None, None
+    payload = stream.read()
+    return len(payload), hashlib.sha1(payload).hexdigest(), payload
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Fetches the records of an offset index; a revisit has its payload's size and digest, not its bytes."""
+    """Fetches the records of an offset index, of whatever type and writer.
+
+    A revisit has its payload's size and digest as far as its headers tell them, not its bytes.  Records of other writers
+    have a ``record_id``, but no key.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, source = None, None
         names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string()]
         for batch in batches:
             rows, held = [], 0
             for entry in batch.select(["archive", "offset", "length"]).to_pylist():
@@ -210,15 +233,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 source.seek(entry["offset"])
                 stream = io.BytesIO(zlib.decompress(source.read(entry["length"]), 31))
                 _, fields = _fields(stream)
-                stream = io.BytesIO(stream.read(int(fields["content-length"])))
-                _, http = _fields(stream)
-                payload = stream.read()
-                if fields["warc-type"] == "revisit":
-                    payload, digest = None, base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-                else:
-                    digest = hashlib.sha1(payload).hexdigest()
+                size, digest, payload = _payload(fields, stream.read(int(fields["content-length"])))
                 refers_to = _key(fields.get("warc-refers-to"))
-                rows.append((_key(fields["warc-record-id"]), fields.get("warc-target-uri"), fields["warc-type"], refers_to, int(http["content-length"]), digest, payload))
+                rows.append((_key(fields["warc-record-id"]), fields.get("warc-target-uri"), fields["warc-type"], refers_to, size, digest, payload, fields["warc-record-id"]))
                 held += len(payload or b"")
                 if held >= 8 * PIECE_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)

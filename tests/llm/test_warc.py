@@ -53,6 +53,29 @@ def test_every_record_is_its_own_member_and_streams_inflate_to_the_same_bytes(sp
             assert member.eof and record.startswith(b"WARC/1.1\r\n") and r.record_id.encode() in record
 
 
+def test_archives_of_other_writers(spark, scratch):
+    # Made-up records as crawlers write them: an info record first, requests, and a response without a length.
+    def record(kind, block, content_type="application/http; msgtype=response", **fields):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{kind}>", "Content-Type": content_type, "Content-Length": len(block), **fields}
+        return ("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n").encode() + block + b"\r\n\r\n"
+
+    body = b"<p>a</p>\r\n\r\n"
+    records = [
+        record("warcinfo", b"software: made up\r\n", "application/warc-fields"), record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+        record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body), record("revisit", b"", **{"WARC-Refers-To": "<urn:uuid:response>"}),
+        record("metadata", b"", "text/plain"),
+    ]
+    for name, content in (("full", b"".join(records)), ("empty", b"")):
+        with gzip.open(f"{scratch}/{name}.warc.gz", "wb") as out:
+            out.write(content)
+    archives = spark.createDataFrame([(f"{scratch}/full.warc.gz",), (f"{scratch}/empty.warc.gz",)], "archive string")
+    warc.normalise(archives, f"{scratch}/records").write.parquet(f"{scratch}/index")
+    found = {r.record_type: r for r in warc.read_records(spark.read.parquet(f"{scratch}/index")).collect()}
+    assert {k: r.payload for k, r in found.items()} == {"warcinfo": b"software: made up\r\n", "request": b"", "response": body, "revisit": None, "metadata": b""}
+    assert all(r.record_id == f"<urn:uuid:{k}>" and r.record_key is None for k, r in found.items())
+    assert found["response"].payload_bytes == len(body) and found["revisit"].payload_bytes is None
+
+
 def test_no_pages(spark, scratch):
     folder = stored(spark, f"{scratch}/t", pages=spark.createDataFrame([], PAGES))
     assert warc.page_records(spark, folder).count() == 0
