@@ -43,9 +43,13 @@ REQUIRED_CHECKS = ("enrich_row_count", "opener_present", "conversation_count")
 
 STEPS = ("land", "parse", "enrich", "publish", "gate", "inventory")
 
-#: A run's notes: the drop it is for, and what it landed, stored once all feeds are complete.
+#: A run's notes: the drop it is for, what it landed, stored once all feeds are complete, and whether its lines are repaired.
 DROP_NOTE = "_drop"
 LANDED = "_landed"
+REPAIRS = "_repairs"
+
+#: Runs built or rebuilt at once; runs of different dates share no dataset.
+CONCURRENT_RUNS = 4
 
 
 def raw_path(lake_root: str, run_date: str, feed: str) -> str:
@@ -57,6 +61,36 @@ def feed_of(folder: str) -> str:
     return unquote(folder)
 
 
+def runs(spark: SparkSession, lake_root: str) -> dict[str, str]:
+    """The drop month of every run in the lake, by run date."""
+    dates = sorted(name for name in lake.list_children(spark, lake_root) if name[0] not in "_.")
+    notes = {date: lake.read_note(spark, lake.run_path(lake_root, date, DROP_NOTE)) for date in dates}
+    return {date: drop for date, drop in notes.items() if drop is not None}
+
+
+def lines_of_runs(spark: SparkSession, lake_root: str, run_dates: list[str], of_feeds: tuple[str, ...]) -> DataFrame:
+    """The landed lines of these runs and feeds, read in one pass, with their ``run_date``."""
+    paths = [raw_path(lake_root, date, feed) for date in run_dates for feed in of_feeds]
+    held = [path for path in paths if lake.is_complete(spark, path)]
+    if not held:
+        return spark.createDataFrame([], schemas.FEED_LINES).withColumn("run_date", F.lit(""))
+    # A file lies at <run_date>/<raw area>/<feed>/<file>.
+    run_date = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -4)
+    return spark.read.schema(schemas.FEED_LINES).json(held).select("*", run_date.alias("run_date"))
+
+
+def summary_rows(spark: SparkSession, lake_root: str, run_date: str) -> int:
+    return _maybe_summary(spark, lake.run_path(lake_root, run_date, lake.SUMMARY)).count()
+
+
+def rebuild(spark: SparkSession, lake_root: str, run_date: str, drop_month: str) -> None:
+    """Redo everything that follows from a run's raw lines, after these or their repairs changed."""
+    landed = lake.list_children(spark, lake.run_path(lake_root, run_date, lake.RAW))
+    note_landing(spark, lake_root, run_date, [feed_of(folder) for folder in landed])
+    intermediates = lake.exists(spark, lake.run_path(lake_root, run_date, lake.OPENERS))
+    run_batch(spark, None, lake_root, run_date, drop_month, keep_intermediates=intermediates, enforce_gate=False)
+
+
 def landed_lines(spark: SparkSession, lake_root: str, run_date: str) -> DataFrame:
     """The raw lines of a run, as landed."""
     report = lake.read_parquet(spark, lake.run_path(lake_root, run_date, LANDED), LANDING_SCHEMA)
@@ -129,6 +163,8 @@ def parse_landed(spark: SparkSession, lake_root: str, run_date: str) -> None:
     is the landing time of its line, carried along, so no join is needed.
     """
     landed = landed_lines(spark, lake_root, run_date)
+    if lake.read_note(spark, lake.run_path(lake_root, run_date, REPAIRS)):
+        landed = feeds.repaired_lines(landed)
     paths = _parsed_paths(lake_root, run_date)
     staging = lake.run_path(lake_root, run_date, "_parsing")
     typed = feeds.checked_lines(landed)

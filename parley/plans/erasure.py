@@ -25,9 +25,6 @@ _KEPT_LINES = "_kept_lines"
 _NOTE = "_erasure"
 _PREPARING, _REPLACING, _DONE = "preparing", "replacing", "done"
 
-#: Runs rebuilt at once; runs of different dates share no dataset.
-CONCURRENT_RUNS = 4
-
 
 def is_of_customer(customer: int) -> Column:
     """Whether a checked message line is from, to or about a customer, or is unreadable and holds their number."""
@@ -36,26 +33,14 @@ def is_of_customer(customer: int) -> Column:
     return F.when(F.col("_reason").isNull(), F.coalesce(named, F.lit(False))).otherwise(F.col("line").rlike(f"(?<![0-9]){customer}(?![0-9])"))
 
 
-def runs(spark: SparkSession, lake_root: str) -> dict[str, str]:
-    """The drop month of every run in the lake, by run date."""
-    notes = {date: lake.read_note(spark, lake.run_path(lake_root, date, batch.DROP_NOTE)) for date in sorted(lake.list_children(spark, lake_root)) if date[:1] not in "_."}
-    return {date: drop for date, drop in notes.items() if drop is not None}
-
-
 def message_lines(spark: SparkSession, lake_root: str, run_dates: list[str]) -> DataFrame:
     """The landed message lines of these runs with their ``run_date``, typed and with the reason why one is invalid."""
-    paths = {date: batch.raw_path(lake_root, date, feeds.MESSAGES_FEED) for date in run_dates}
-    held = [path for path in paths.values() if lake.is_complete(spark, path)]
-    if not held:
-        return feeds.checked_message_lines(spark.createDataFrame([], schemas.FEED_LINES)).withColumn("run_date", F.lit(""))
-    from_end = len(batch.raw_path("", "", feeds.MESSAGES_FEED).strip("/").split("/")) + 2
-    lines = spark.read.schema(schemas.FEED_LINES).json(held).select("*", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -from_end).alias("run_date"))
-    return feeds.checked_message_lines(lines, "run_date")
+    return feeds.checked_message_lines(batch.lines_of_runs(spark, lake_root, run_dates, (feeds.MESSAGES_FEED,)), "run_date")
 
 
 def most_active_customer(spark: SparkSession, lake_root: str) -> int | None:
     """The customer with the most valid message lines in the lake; the smallest number of several."""
-    lines = message_lines(spark, lake_root, list(runs(spark, lake_root)))
+    lines = message_lines(spark, lake_root, list(batch.runs(spark, lake_root)))
     counted = lines.where("_reason IS NULL AND customerId IS NOT NULL").groupBy("customerId").count()
     row = counted.orderBy(F.desc("count"), "customerId").first()
     return row and row["customerId"]
@@ -66,10 +51,7 @@ def _rebuild(spark: SparkSession, lake_root: str, run_date: str, drop_month: str
     kept = lake.run_path(lake_root, run_date, _KEPT_LINES)
     lines = lake.read_parquet(spark, kept, schemas.FEED_LINES)
     lake.write_json_lines(lines, batch.raw_path(lake_root, run_date, feeds.MESSAGES_FEED))
-    landed = lake.list_children(spark, lake.run_path(lake_root, run_date, lake.RAW))
-    batch.note_landing(spark, lake_root, run_date, [batch.feed_of(folder) for folder in landed])
-    intermediates = lake.exists(spark, lake.run_path(lake_root, run_date, lake.OPENERS))
-    batch.run_batch(spark, None, lake_root, run_date, drop_month, keep_intermediates=intermediates, enforce_gate=False)
+    batch.rebuild(spark, lake_root, run_date, drop_month)
 
 
 def _finish(spark: SparkSession, lake_root: str, run_date: str) -> None:
@@ -83,9 +65,9 @@ def erase_customer(spark: SparkSession, lake_root: str, customer: int) -> DataFr
 
     Afterwards each run is as if the customer's lines had never arrived.  Erasing them again changes nothing.
     """
-    drops = runs(spark, lake_root)
+    drops = batch.runs(spark, lake_root)
     for date, drop in drops.items():
-        note = lake.read_note(spark, lake.run_path(lake_root, date, _NOTE)) if lake.exists(spark, lake.run_path(lake_root, date, _NOTE)) else _DONE
+        note = lake.read_note(spark, lake.run_path(lake_root, date, _NOTE)) or _DONE
         if note == _REPLACING:
             _rebuild(spark, lake_root, date, drop)
         if note != _DONE:
@@ -105,12 +87,11 @@ def erase_customer(spark: SparkSession, lake_root: str, customer: int) -> DataFr
         _rebuild(spark, lake_root, date, drops[date])
         _finish(spark, lake_root, date)
 
-    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+    with ThreadPoolExecutor(batch.CONCURRENT_RUNS) as pool:
         list(pool.map(erase, [date for date, (erased, _) in counts.items() if erased]))
 
     report = []
     for date, drop in drops.items():
         erased, lines = counts.get(date, (0, 0))
-        summary = lake.run_path(lake_root, date, lake.SUMMARY)
-        report.append((drop, erased, lines - erased, lake.read_summary(spark, summary).count() if lake.is_complete(spark, summary) else 0))
+        report.append((drop, erased, lines - erased, batch.summary_rows(spark, lake_root, date)))
     return spark.createDataFrame(report, REPORT_SCHEMA)

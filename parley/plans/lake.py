@@ -19,7 +19,7 @@ from parley.operators import conversations as conv
 from parley.operators.enrich import ENRICH_MESSAGES_SQL
 from parley.operators.enrich import dedup_messages as _dedup
 from parley.operators.enrich import enrich_messages as _enrich
-from parley.plans import batch, erasure
+from parley.plans import batch, erasure, replay
 from parley.plans.common import busiest_drop_month, work_root
 from parley.sources import feeds, lake
 from parley.sources.tables import read_feed_lines, read_messages, read_orders
@@ -138,15 +138,11 @@ def load_published_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, tables_dir)
 
 
-#: Monthly runs of a lake built at once; runs of different dates share no dataset.
-CONCURRENT_RUNS = 4
-
-
 def _batch_lake(spark: SparkSession, tables_dir: str) -> tuple[str, list[str]]:
     """A lake holding the monthly run of every feed drop, and the drops, busiest first."""
     drops = batch.split_by_drop(read_feed_lines(spark, tables_dir), f"{work_root(spark, 'drops')}/lines")
     root = work_root(spark, "lake")
-    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
+    with ThreadPoolExecutor(batch.CONCURRENT_RUNS) as pool:
         list(pool.map(lambda d: batch.run_batch(spark, drops[d], root, run_date_of(d), d, enforce_gate=False), drops))
     return root, list(drops)
 
@@ -209,6 +205,12 @@ def erase_customer_from_lake(spark: SparkSession, tables_dir: str, customer: int
     return erasure.erase_customer(spark, root, customer)
 
 
+def replay_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the repairable lines of a lake of every drop's run."""
+    root, _ = _batch_lake(spark, tables_dir)
+    return replay.replay_quarantined(spark, root)
+
+
 # Reference SQL (DuckDB) for the jobs above whose result SQL can state.
 _BUSIEST_FEED_DROP_SQL = """
 SELECT regexp_extract(fileName, '^drop=([0-9]{4}-[0-9]{2})/', 1) AS m FROM feed_lines

@@ -19,7 +19,7 @@ def build(spark, drops, root):
 def contents(spark, root):
     """All rows of every dataset of every run, by run date and dataset."""
     found = {}
-    for date in erasure.runs(spark, root):
+    for date in batch.runs(spark, root):
         for dataset in lake.list_children(spark, f"{root}/{date}"):
             path = f"{root}/{date}/{dataset}"
             if dataset == lake.RAW:
