@@ -5,14 +5,15 @@ The q-gram lemma: a passage of m bytes and a copy of it within k edits share at
 same distance between place in the text and place in the passage.  Shared q-grams are counted in
 overlapping bands of diagonals.  Only bands that reach the bound are aligned, within the band.
 
-A benchmark text of ``2 * PART_BYTES`` or more is a passage as a whole and also in parts of ``PART_BYTES``, each half
+A benchmark text of more than ``PART_BYTES`` is a passage as a whole and also in parts of ``PART_BYTES``, each half
 over the next.  So a document that quotes ``1.5 * PART_BYTES`` of it in one piece is found.
 
 Case and the kind of blank do not matter.  The edit budget is ``ERROR_RATE`` of the passage.
 Benchmark texts are the query set: they go to the documents in blocks of at most ``BLOCK_BYTES``, parts
 included, or one longer text.  Each block takes one pass over the documents.  If there are several, the rows found
 are stored block by block, so the driver never holds more than a few blocks.  A null or empty document holds no passage.  Null
-benchmark texts, and those under ``Q`` bytes, which chance alone would match, are not looked for.
+benchmark texts, and those under ``Q`` bytes, which chance alone would match, are not looked for; ``not_searched``
+lists them.
 Repeated benchmark rows are found once each, repeated documents each on their own.
 """
 
@@ -68,9 +69,9 @@ def edit_budget(length: int, rate: float = ERROR_RATE) -> int:
 
 
 def pieces(data: np.ndarray) -> list[tuple[int, int]]:
-    """The limits of a whole text and, if it is long, of its parts, which do not cut characters."""
+    """The limits of a whole text and, if it is longer than a part, of its parts, which do not cut characters."""
     n = len(data)
-    if n < 2 * PART_BYTES:
+    if n <= PART_BYTES:
         return [(0, n)]
     letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), n)
     starts = np.append(np.arange(0, n - PART_BYTES, PART_BYTES // 2), n - PART_BYTES)
@@ -139,17 +140,41 @@ class PassageIndex:
             yield text, of, start, end
 
 
-def best_alignment(passage: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """The fewest edits that turn the passage into some part of the region, and where that part ends."""
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for k, byte in enumerate(passage):
-        best = np.empty_like(row)
-        best[0] = k + 1
-        best[1:] = np.minimum(row[:-1] + (region != byte), row[1:] + 1)
-        row = np.minimum.accumulate(best - steps) + steps
-    end = int(row.argmin())
-    return int(row[end]), end
+def _padded_grams(data: np.ndarray, end: int) -> np.ndarray:
+    """The eight bytes from every place and from the end; ``end`` is a byte that UTF-8 never has."""
+    return grams(np.append(data, np.full(Q, end, np.uint8)))
+
+
+def best_alignment(passage: np.ndarray, region: np.ndarray, budget: int | None = None) -> tuple[int, int] | None:
+    """The fewest edits that turn the passage into some part of the region, and where the first such part ends.
+
+    None if that takes more than ``budget`` edits (by default the passage's length, which always suffices).
+    Only the band of diagonals that so few edits can reach is looked at.  For each number of edits, the band
+    keeps how much of the passage is aligned at most on each diagonal, so the time grows with the edits needed.
+    """
+    size, budget = len(passage), len(passage) if budget is None else budget
+    diagonals = np.arange(-budget, len(region) - size + budget + 1)
+    if not len(diagonals) or diagonals[-1] < 0:
+        return None
+    ours, theirs = _padded_grams(passage, 0xFE), _padded_grams(region, 0xFF)
+    limit = np.minimum(size, len(region) - diagonals)
+    nowhere = -2 * size - 2
+    reached = np.where((diagonals >= 0) & (limit >= 0), 0, nowhere)
+    for edits in range(budget + 1):
+        if edits:
+            wider = np.concatenate([[nowhere], reached, [nowhere]])
+            reached = np.minimum(np.maximum(np.maximum(reached, wider[2:]) + 1, wider[:-2]), limit)
+        sliding = np.flatnonzero(reached >= 0)
+        while len(sliding):
+            at = reached[sliding]
+            differ = (ours[at] ^ theirs[at + diagonals[sliding]]).view(np.uint8).reshape(-1, Q) != 0
+            equal = np.where(differ.any(axis=1), differ.argmax(axis=1), Q)
+            reached[sliding] += equal
+            sliding = sliding[equal == Q]
+        done = np.flatnonzero(reached == size)
+        if len(done):
+            return edits, size + int(diagonals[done[0]])
+    return None
 
 
 def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -157,10 +182,12 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     exact = region.tobytes().find(passage.tobytes())
     if exact >= 0:
         return 0, exact, exact + len(passage)
-    edits, end = best_alignment(passage, region)
-    if edits > budget:
+    found = best_alignment(passage, region, budget)
+    if found is None:
         return None
-    _, length = best_alignment(passage[::-1], region[:end][::-1])
+    edits, end = found
+    # No part that ends earlier is as close, so read backwards, the closest part begins at this end.
+    _, length = best_alignment(passage[::-1], region[max(0, end - len(passage) - edits) : end][::-1], edits)
     return edits, end - length, end
 
 
@@ -187,6 +214,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     return spark.read.schema(schema).parquet(folder)
 
 
+def not_searched(benchmark: DataFrame) -> DataFrame:
+    """The benchmark rows that ``find_passages`` cannot look for: null texts and those under ``Q`` bytes."""
+    return benchmark.filter(F.coalesce(F.octet_length("text"), F.lit(0)) < Q)
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     block, size = [], 0
     for row in benchmark.filter(F.octet_length("text") >= Q).select("item_id", "text").toLocalIterator():

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 
@@ -105,6 +106,36 @@ def test_alignment_equals_a_cell_by_cell_one():
         assert leaks.best_alignment(a, b)[0] == distance(passage, text)
 
 
+def test_alignment_within_a_budget_and_its_limits():
+    for k in range(200):
+        passage = "".join(DRAW.choice("ab" if k % 2 else "abcdefgh") for _ in range(DRAW.randint(1, 40)))
+        text = "".join(DRAW.choice("ab") for _ in range(DRAW.randint(0, 12))) + edited(passage, min(len(passage), k % 5)) * DRAW.randint(0, 2)
+        a, b = (np.frombuffer(x.encode(), np.uint8) for x in (passage, text))
+        fewest, budget = distance(passage, text), DRAW.randint(0, 8)
+        hit = leaks.align(a, b, budget)
+        assert (hit is None) == (fewest > budget)
+        if hit:
+            edits, start, end = hit
+            assert edits == fewest == distance(passage, text[start:end]) and (end == 0 or distance(passage, text[: end - 1]) > fewest)
+
+
+def test_a_changed_copy_of_a_very_long_text_is_aligned_within_seconds():
+    passage = prose(34_000)[:200_000]
+    near = edited(passage, 2_000)
+    a, b = (np.frombuffer(x.encode(), np.uint8) for x in (passage, prose(500) + near + prose(500)))
+    begun = time.monotonic()
+    edits, start, end = leaks.align(a, b, leaks.edit_budget(len(a)))
+    assert 1_500 < edits <= 2_000 and abs(end - start - len(near)) < 10 and time.monotonic() - begun < 30
+
+
+def test_most_of_a_text_a_little_longer_than_a_part_is_found(spark):
+    item = prose(90)[:390]
+    benchmark = spark.createDataFrame([(1, item), (2, "tiny"), (3, None)], "item_id long, text string")
+    found = leaks.find_passages(documents(spark, [prose(20) + item[40:345] + prose(20), prose(100)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1)}
+    assert {r.item_id for r in leaks.not_searched(benchmark).collect()} == {2, 3}
+
+
 def test_filter_and_empty_tables(spark):
     passage = prose(30)
     frame = documents(spark, [f"{prose(20)} {passage}", prose(50), None])
