@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import conversations as conv
 from parley.operators import diagnostics as diag
-from parley.operators import reports, service, workload
+from parley.operators import participants, patterns, reports, service, workload
 from parley.operators.enrich import enrich_messages as _enrich
+from parley.plans.common import work_root
 from parley.sources.tables import read_messages, read_orders
 
 
@@ -224,3 +225,17 @@ def expected_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chat_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workload.chat_load_anomalies(read_messages(spark, tables_dir))
+
+
+def participants_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of the people of each day, and estimate from these those of each day, 7 days and 28 days."""
+    root = work_root(spark, "people")
+    participants.add_messages(read_messages(spark, tables_dir), root)
+    return participants.people_per_period(participants.read_days(spark, root))
+
+
+def frequent_turn_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses that at least 5% of the chats take."""
+    root = work_root(spark, "turns")
+    patterns.turns(read_messages(spark, tables_dir)).write.parquet(root)
+    return patterns.frequent_turn_patterns(spark.read.parquet(root))
