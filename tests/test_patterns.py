@@ -65,3 +65,19 @@ def test_hours_are_joined_in_order_and_an_exact_share_counts(spark):
     found = {r.pattern: r.conversations for r in patterns.frequent_turn_patterns(turns).collect()}
     assert found == {"a": 140, "b": 7, "a > b": 7, "b > a": 7, "a > a": 7, "a > b > a": 7}
     assert patterns.frequent_turn_patterns(turns.limit(0)).count() == 0
+
+
+def test_a_turn_that_goes_on_into_the_next_hour_is_one_turn(spark):
+    # The first hour ends with the item that the second one starts with, so each chat is a, b, a, b, c.
+    hours = [("a", "b"), ("b", "a", "b", "c")]
+    rows = [(k, h * 3600 + n, h * 10 + n, item) for k in range(3) for h, items in enumerate(hours) for n, item in enumerate(items)]
+    turns = spark.createDataFrame(rows, "order_id long, t long, message_id long, item string")
+    found = {r.pattern: r.conversations for r in patterns.frequent_turn_patterns(turns, 1.0).collect()}
+    assert found == {" > ".join(p): 3 for n in range(1, 6) for p in combinations("ababc", n)}
+
+
+def test_equal_chats_are_searched_as_one_course(spark):
+    # However many chats there are, the search has as many rows as there are different courses.
+    rows = [(k, n, k * 3 + n, item) for k in range(300) for n, item in enumerate("aba" if k % 3 else "ab")]
+    hours = patterns.hourly_turns(spark.createDataFrame(rows, "order_id long, t long, message_id long, item string"))
+    assert {tuple(r["items"]): r.chats for r in patterns.courses(hours, 3).collect()} == {("a", "b", "a"): 200, ("a", "b"): 100}
