@@ -19,7 +19,7 @@ from parley.operators.conversations import (
     sender_rollup,
 )
 from parley.operators.reports import DELAY
-from parley.operators.sequence import with_previous
+from parley.operators.sequence import span_of, with_previous
 
 SLA_SECONDS = 300
 DELIVERED = "DELIVERED"
@@ -45,25 +45,34 @@ def answered_within_sla_by_city_hour(summary: DataFrame, sla_seconds: int = SLA_
     return counted.withColumn("sla_share", F.col("answered_within_sla") / F.col("conversations"))
 
 
+def messages_after_delivery(messages: DataFrame, stage: str = DELIVERED) -> DataFrame:
+    """``order_id, delivered_at, message_id, after_seconds`` of the messages sent later than their chat's first one with ``stage``.
+
+    Each hour of a chat learns that time from the chat's other hours, so the messages of a chat never meet in one task.
+    """
+    t = F.col(SENT_SECONDS)
+    timed = keyed_messages(messages).where(t.isNotNull()).withColumn("span", span_of(t))
+    hours = timed.groupBy(ORDER_ID, "span").agg(F.min(F.when(F.col(ORDER_STAGE) == stage, t)).alias("first"))
+    delivered_at = F.min("first").over(Window.partitionBy(ORDER_ID))
+    delivered = hours.select(ORDER_ID, "span", delivered_at.alias("delivered_at")).where(F.col("delivered_at").isNotNull())
+    return (
+        timed.select(ORDER_ID, "span", MESSAGE_ID, SENT_SECONDS)
+        .join(delivered, [ORDER_ID, "span"])
+        .select(F.col(ORDER_ID).alias("order_id"), "delivered_at", F.col(MESSAGE_ID).alias("message_id"), (t - F.col("delivered_at")).alias("after_seconds"))
+        .where(F.col("after_seconds") > 0)
+    )
+
+
 def chats_after_delivery(messages: DataFrame, stage: str = DELIVERED) -> DataFrame:
     """Conversations that went on after their first message with the delivered stage: how many
     messages followed, and after how many seconds the first and the last.
 
     Messages without a readable time are left out.  Those in the same second are not later.
     """
-    timed = keyed_messages(messages).where(F.col(SENT_SECONDS).isNotNull())
-    delivered = timed.where(F.col(ORDER_STAGE) == stage).groupBy(ORDER_ID).agg(F.min(SENT_SECONDS).alias("delivered_at"))
-    after = F.col(SENT_SECONDS) - F.col("delivered_at")
-    return (
-        timed.select(ORDER_ID, MESSAGE_ID, SENT_SECONDS)
-        .join(delivered, ORDER_ID)
-        .where(after > 0)
-        .groupBy(F.col(ORDER_ID).alias("order_id"), "delivered_at")
-        .agg(
-            F.count_distinct(MESSAGE_ID).alias("messages_after"),
-            F.min(after).alias("first_after_seconds"),
-            F.max(after).alias("last_after_seconds"),
-        )
+    return messages_after_delivery(messages, stage).groupBy("order_id", "delivered_at").agg(
+        F.count_distinct("message_id").alias("messages_after"),
+        F.min("after_seconds").alias("first_after_seconds"),
+        F.max("after_seconds").alias("last_after_seconds"),
     )
 
 

@@ -36,3 +36,20 @@ def test_corrections_are_where_a_drop_and_the_whole_log_differ(spark, data_root,
     want = {(k, c, text(then[k][c]), text(now[k][c])) for k in then for c in service.CORRECTABLE if then[k][c] != now[k][c]}
     got = [(r.order_id, r.column_name, r.published, r.corrected) for r in found if r.drop_month == month]
     assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_messages_of_one_chat_after_delivery_are_spread_over_tasks(spark):
+    # One chat of 100 hours, delivered in the third.
+    rows = [(1, n, n * 600, "DELIVERED" if n == 15 else "DELIVERING") for n in range(600)]
+    messages = spark.createDataFrame(rows, "orderId long, messageId long, messageSentTimestamp long, orderStage string").coalesce(1)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        after = service.messages_after_delivery(messages).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in after) == 584 and max(r["count"] for r in after) < 300
+        assert [tuple(r) for r in service.chats_after_delivery(messages).collect()] == [(1, 9000, 584, 600, 350400)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
